@@ -89,20 +89,22 @@ def recent_sales(sales: DataFrame, n: int = RECENT_SALES) -> DataFrame:
              F.coalesce(F.col("p.total_value"), F.lit(0.0)).alias("recent_total_value"))
 
 
-def sales_line_counts(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("part_number").agg(F.count(F.lit(1)).alias("sales_line_count"))
+def sales_totals(sales: DataFrame, as_of: datetime = AS_OF,
+                 years: int = HISTORY_YEARS) -> DataFrame:
+    """Per part, in one aggregate pass: the sales line count and a map of year to line value.
 
-
-def revenue_by_year(sales: DataFrame, as_of: datetime = AS_OF,
-                    years: int = HISTORY_YEARS) -> DataFrame:
-    """Per part, a map of calendar year to summed line value for the years in range."""
+    The map covers the years from ``as_of - years`` to ``as_of``; lines in
+    later years count as lines but add no revenue.
+    """
     last, first = as_of.year, as_of.year - years
     year = F.year("order_date")
-    sums = (sales.where(year.between(first, last)).groupBy("part_number", year.alias("year"))
-            .agg(F.sum("total_value").cast("double").alias("revenue")))
-    return sums.groupBy("part_number").agg(
-        F.map_from_entries(F.collect_list(F.struct("year", F.coalesce("revenue", F.lit(0.0)))))
-        .alias("by_year"))
+    per_year = sales.groupBy("part_number", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_value").cast("double").alias("revenue"))
+    entry = F.when(F.col("year").between(first, last),
+                   F.struct("year", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+    return per_year.groupBy("part_number").agg(
+        F.sum("n").alias("sales_line_count"),
+        F.map_from_entries(F.collect_list(entry)).alias("by_year"))
 
 
 def zero_filled_years(by_year: Column, as_of: datetime = AS_OF,
@@ -126,25 +128,27 @@ def cost_figures(costs: DataFrame) -> DataFrame:
 
 
 def _with_defaults(df: DataFrame, as_of: datetime, years: int) -> DataFrame:
-    """Fill the per-part defaults for parts with no data."""
+    """Fill the per-part defaults for parts with no data, in one projection."""
     zero = F.lit(0).cast("bigint")
-    return (df
-            .withColumn("current_revision", F.coalesce("current_revision", F.lit(DEFAULT_REVISION)))
-            .withColumn("rfq_qty", F.coalesce("rfq_qty", zero))
-            .withColumn("total_builds", F.coalesce("total_builds", zero))
-            .withColumn("builds_by_revision", F.coalesce("builds_by_revision",
-                                                         _empty_map("string", "bigint")))
-            .withColumn("recent_sales_orders", F.coalesce(
-                "recent_sales_orders",
-                F.array().cast("array<struct<order_date:date,qty:bigint,so_number:string,"
-                               "unit_price:double>>")))
-            .withColumn("recent_so_qty", F.coalesce("recent_so_qty", zero))
-            .withColumn("recent_unit_price", F.coalesce("recent_unit_price", F.lit(0.0)))
-            .withColumn("recent_total_value", F.coalesce("recent_total_value", F.lit(0.0)))
-            .withColumn("sales_line_count", F.coalesce("sales_line_count", zero))
-            .withColumn("annual_revenue", zero_filled_years(F.col("by_year"), as_of, years))
-            .withColumn("avg_cost", F.coalesce("avg_cost", F.lit(0.0)))
-            .withColumn("standard_cost", F.coalesce("standard_cost", F.lit(0.0))))
+    sales_type = ("array<struct<order_date:date,qty:bigint,so_number:string,"
+                  "unit_price:double>>")
+    defaults = {
+        "current_revision": F.lit(DEFAULT_REVISION),
+        "rfq_qty": zero,
+        "total_builds": zero,
+        "builds_by_revision": _empty_map("string", "bigint"),
+        "recent_sales_orders": F.array().cast(sales_type),
+        "recent_so_qty": zero,
+        "recent_unit_price": F.lit(0.0),
+        "recent_total_value": F.lit(0.0),
+        "sales_line_count": zero,
+        "avg_cost": F.lit(0.0),
+        "standard_cost": F.lit(0.0),
+    }
+    cols = [F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults else F.col(c)
+            for c in df.columns if c != "by_year"]
+    cols.append(zero_filled_years(F.col("by_year"), as_of, years).alias("annual_revenue"))
+    return df.select(cols)
 
 
 def assemble(keys: DataFrame, firsts: DataFrame, manufacturing: DataFrame, sales: DataFrame,
@@ -160,17 +164,16 @@ def assemble(keys: DataFrame, firsts: DataFrame, manufacturing: DataFrame, sales
     joined = (keys.join(firsts, on=list(key_columns), how="left")
               .join(part_builds(manufacturing), on="part_number", how="left")
               .join(recent_sales(sales, n_recent), on="part_number", how="left")
-              .join(sales_line_counts(sales), on="part_number", how="left")
-              .join(revenue_by_year(sales, as_of, years), on="part_number", how="left")
+              .join(sales_totals(sales, as_of, years), on="part_number", how="left")
               .join(cost_figures(costs), on="part_number", how="left"))
     facts = _with_defaults(joined, as_of, years)
     total = F.aggregate(F.map_values("annual_revenue"), F.lit(0.0), lambda acc, x: acc + x)
     price = F.col("recent_unit_price")
-    return (facts
-            .withColumn("avg_annual_revenue", total / F.lit(float(years + 1)))
-            .withColumn("potential_revenue", F.col("rfq_qty").cast("double") * price)
-            .withColumn("estimated_margin", F.when(price > 0, 1 - F.col("avg_cost") / price)
-                        .otherwise(F.lit(0.0))))
+    return facts.select(
+        "*", (total / F.lit(float(years + 1))).alias("avg_annual_revenue"),
+        (F.col("rfq_qty").cast("double") * price).alias("potential_revenue"),
+        F.when(price > 0, 1 - F.col("avg_cost") / price).otherwise(F.lit(0.0))
+        .alias("estimated_margin"))
 
 
 def finish_summary(facts: DataFrame, key_columns: tuple[str, ...] = ("part_number",)) -> DataFrame:

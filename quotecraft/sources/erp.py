@@ -102,6 +102,7 @@ class ErpTables:
     fmt: str = "parquet"
     path_template: str = "{base}/{name}.parquet"
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    _loaded: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         return self.path_template.format(base=self.base.rstrip("/"), name=name)
@@ -112,7 +113,10 @@ class ErpTables:
         return read_table(self.spark, self.path(name), name, self.fmt)
 
     def table(self, name: str) -> DataFrame:
-        return conform(self.raw(name), name)
+        """The conformed table, built once per run so every use shares one plan."""
+        if name not in self._loaded:
+            self._loaded[name] = conform(self.raw(name), name)
+        return self._loaded[name]
 
     @property
     def rfq(self) -> DataFrame:
