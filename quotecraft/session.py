@@ -53,3 +53,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run's written output."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas state functions).
+
+    When the package is not installed on the executors, it is zipped once per
+    session and added with ``addPyFile``; Spark distributes the archive itself.
+    """
+    import zipfile
+    from pathlib import Path
+
+    import quotecraft
+
+    flag = "spark.quotecraft.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    root = Path(quotecraft.__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="quotecraft-py-")) / "quotecraft.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in root.rglob("*.py"):
+            zf.write(path, path.relative_to(root.parent))
+    spark.sparkContext.addPyFile(str(archive))
+    spark.conf.set(flag, "true")

@@ -1,0 +1,113 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function sees the new rows of one key in one micro-batch plus the
+key's stored state, and returns the rows whose result changed.  Keys are a
+job number or an order number, so a group holds one job and its cost row, or
+one order's header, lines and releases.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def _value(v):
+    return None if v is None or (not isinstance(v, (list, tuple)) and pd.isna(v)) else v
+
+
+def job_cost_merger(job_fields: tuple[str, ...], cost_fields: tuple[str, ...],
+                    emit_once_complete: bool = False):
+    """Join a job with its cost row, whichever arrives first.
+
+    Rows carry ``side`` = 'J' (job) or 'C' (cost).  State holds both halves.
+    By default the job is emitted (with its costs, NULL until they arrive)
+    whenever either half changes; with ``emit_once_complete`` it is emitted
+    exactly once, when both halves are present.
+    """
+    n_job, n_cost = len(job_fields), len(cost_fields)
+
+    def merge(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            saved = list(state.get)
+        else:
+            saved = [None] * (n_job + n_cost) + [False, False, False]
+        job, cost = saved[:n_job], saved[n_job:n_job + n_cost]
+        has_job, has_cost, emitted = saved[n_job + n_cost:]
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                if row["side"] == "J":
+                    job, has_job = [_value(row[f]) for f in job_fields], True
+                else:
+                    cost, has_cost = [_value(row[f]) for f in cost_fields], True
+        out = None
+        if emit_once_complete:
+            if has_job and has_cost and not emitted:
+                out, emitted = True, True
+        elif has_job:
+            out = True
+        state.update(tuple(job + cost + [has_job, has_cost, emitted]))
+        if out:
+            record = dict(zip(job_fields, job)) | dict(zip(cost_fields, cost))
+            record["job_number"] = key[0]
+            record["has_cost_row"] = has_cost
+            yield pd.DataFrame([record])
+
+    return merge
+
+
+HEADER_FIELDS = ("customer_number", "customer_name", "order_date")
+LINE_FIELDS = ("line_number", "part_number", "revision", "item_status", "quantity")
+RELEASE_FIELDS = ("line_number", "release_number", "net_price")
+
+
+def order_line_values(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Value an order's lines by their highest release, as header, lines and releases arrive.
+
+    Rows carry ``side`` 'H', 'L' or 'R'.  State: the header, the lines, and
+    per line the highest release seen.  A line is emitted when it has a
+    header and a release and something about it changed; the previous value
+    it was emitted with travels along, so callers can keep running totals.
+    """
+    if state.exists:
+        header, lines, best = state.get
+        header = list(header) if header is not None else None
+        lines = {ln["line_number"] if isinstance(ln, dict) else ln[0]: list(ln.values()) if isinstance(ln, dict) else list(ln)
+                 for ln in (lines or [])}
+        best = {b["line_number"] if isinstance(b, dict) else b[0]: list(b.values()) if isinstance(b, dict) else list(b)
+                for b in (best or [])}
+    else:
+        header, lines, best = None, {}, {}
+    before = {ln: (best[ln][2] if ln in best else None) for ln in lines}
+    was_valued = {ln: header is not None and ln in best for ln in lines}
+    changed: set[str] = set()
+    header_arrived = False
+    for batch in batches:
+        for row in batch.to_dict("records"):
+            side = row["side"]
+            if side == "H":
+                header_arrived = header is None
+                header = [_value(row[f]) for f in HEADER_FIELDS]
+                changed.update(lines)
+            elif side == "L":
+                lines[row["line_number"]] = [_value(row[f]) for f in LINE_FIELDS]
+                changed.add(row["line_number"])
+            else:
+                ln, rel = row["line_number"], row["release_number"]
+                if ln not in best or rel > best[ln][1]:
+                    best[ln] = [ln, rel, _value(row["net_price"])]
+                    changed.add(ln)
+    state.update((header, [tuple(v) for v in lines.values()], [tuple(v) for v in best.values()]))
+    out = []
+    if header is not None:
+        for ln in sorted(changed):
+            if ln in lines and ln in best:
+                line = dict(zip(LINE_FIELDS, lines[ln]))
+                prev_valued = was_valued.get(ln, False) and not header_arrived
+                out.append({"so_number": key[0], **dict(zip(HEADER_FIELDS, header)), **line,
+                            "total_value": best[ln][2],
+                            "prev_total_value": before.get(ln) if prev_valued else None,
+                            "was_valued": bool(prev_valued)})
+    if out:
+        yield pd.DataFrame(out)
