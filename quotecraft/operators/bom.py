@@ -59,8 +59,8 @@ def explode_bom(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH
     Quantities are the edges' own, never multiplied down.  The same edge
     reached at two levels or under two roots appears once per level and root.
     """
-    edges = bom_edges(bom).withColumnRenamed("parent_part", "node_part").withColumnRenamed(
-        "parent_revision", "node_revision")
+    edges = _freeze(bom_edges(bom).withColumnRenamed("parent_part", "node_part")
+                    .withColumnRenamed("parent_revision", "node_revision"))
     level0 = roots.select(
         "root_part", "root_revision", F.col("root_part").alias("parent_part"),
         F.col("root_revision").alias("parent_revision"), F.col("root_part").alias("component_part"),
@@ -157,7 +157,7 @@ def _links(bom: DataFrame) -> DataFrame:
 
 def where_used(keys: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
     """Every assembly that uses a key part directly or indirectly, with the shortest distance up."""
-    links = _links(bom)
+    links = _freeze(_links(bom))
     starts = restrict_to_parts(
         links.select(F.col("component_part").alias("part_number"), "component_revision").distinct(),
         keys)

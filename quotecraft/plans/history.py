@@ -148,3 +148,53 @@ def rfq_revision_check(spark: SparkSession, base: str, as_of: datetime = AS_OF,
         F.coalesce("revision_in_item_master", F.lit(False)).alias("revision_in_item_master"),
         "latest_built_revision",
         F.coalesce("built_at_quoted_revision", F.lit(False)).alias("built_at_quoted_revision"))
+
+
+# Share of standard cost by which the trimmed average may differ before it is flagged.
+VARIANCE_TOLERANCE = 0.10
+
+
+def standard_cost_variance(spark: SparkSession, base: str, as_of: datetime = AS_OF,
+                           years: int = HISTORY_YEARS,
+                           tolerance: float = VARIANCE_TOLERANCE) -> DataFrame:
+    """Every item row's trimmed average job cost against its standard cost.
+
+    cost_variance is average minus standard; variance_ratio divides it by a
+    positive standard cost.  variance_flag is 'over' or 'under' beyond the
+    tolerance, 'within' inside it, and 'no_history' or 'no_standard' when a
+    side is missing.
+    """
+    erp = inputs(spark, base)
+    rows = costing.average_cost(None, erp.items, erp.jobs, erp.job_costs, as_of, years)
+    std = F.col("standard_cost").cast("double")
+    variance = F.col("average_cost") - std
+    ratio = F.when(std > 0, variance / std)
+    flag = (F.when(F.col("average_cost").isNull(), F.lit("no_history"))
+            .when(ratio.isNull(), F.lit("no_standard"))
+            .when(ratio > tolerance, F.lit("over"))
+            .when(ratio < -tolerance, F.lit("under"))
+            .otherwise(F.lit("within")))
+    return rows.select("part_number", "revision", "facility", "standard_cost", "average_cost",
+                       "job_count", variance.alias("cost_variance"), ratio.alias("variance_ratio"),
+                       flag.alias("variance_flag"))
+
+
+def rfq_part_customers(spark: SparkSession, base: str, as_of: datetime = AS_OF,
+                       years: int = HISTORY_YEARS) -> DataFrame:
+    """Who bought each RFQ part in the sales window: lines, value and latest order per customer.
+
+    The customer name is the one on the customer's latest order of the part
+    that has a name (names are typed per order and vary, and are sometimes missing).
+    """
+    erp = inputs(spark, base)
+    history_rows = sales.sales_history(rfq_keys(erp), erp.headers, erp.lines, erp.releases,
+                                       as_of, years)
+    latest = F.max(F.when(F.col("customer_name").isNotNull(),
+                          F.struct("order_date", "so_number", "customer_name")))
+    return history_rows.groupBy("part_number", "customer_number").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("total_value").alias("total_value"),
+        F.max("order_date").alias("last_order_date"),
+        latest.alias("l"),
+    ).select("part_number", "customer_number", F.col("l.customer_name").alias("customer_name"),
+             "line_count", "total_value", "last_order_date")
