@@ -94,7 +94,7 @@ def quote_value(spark: SparkSession, base: str, as_of: datetime = AS_OF,
 
 def part_summary(spark: SparkSession, base: str, out: str | None = None,
                  as_of: datetime = AS_OF, years: int = HISTORY_YEARS,
-                 write: bool = False) -> DataFrame:
+                 write: bool = True) -> DataFrame:
     """One summary row per RFQ part; with ``write`` also saved as JSON lines."""
     result = _rfq_facts(spark, base, as_of, years).summary()
     if write:
@@ -104,7 +104,7 @@ def part_summary(spark: SparkSession, base: str, out: str | None = None,
 
 def part_summary_text(spark: SparkSession, base: str, out: str | None = None,
                       as_of: datetime = AS_OF, years: int = HISTORY_YEARS,
-                      write: bool = False) -> DataFrame:
+                      write: bool = True) -> DataFrame:
     result = summary.summary_text(_rfq_facts(spark, base, as_of, years).summary(), years)
     if write:
         write_summary_text(result, output_folder(spark, out, "part_summary_text"))
@@ -119,7 +119,7 @@ def part_summary_extended(spark: SparkSession, base: str, as_of: datetime = AS_O
 
 def single_part_summary(spark: SparkSession, base: str, part: str = "7700-00010",
                         out: str | None = None, as_of: datetime = AS_OF,
-                        years: int = HISTORY_YEARS, write: bool = False) -> DataFrame:
+                        years: int = HISTORY_YEARS, write: bool = True) -> DataFrame:
     """The summary of one named part, on the RFQ or not; optionally written as JSON and text."""
     erp = inputs(spark, base)
     pf = PartFacts(erp, single_part_key(spark, part), as_of, years)
@@ -140,7 +140,7 @@ def all_parts_summary(spark: SparkSession, base: str, as_of: datetime = AS_OF,
 
 def quote_part_summary(spark: SparkSession, base: str, out: str | None = None,
                        as_of: datetime = AS_OF, years: int = HISTORY_YEARS,
-                       write: bool = False) -> DataFrame:
+                       write: bool = True) -> DataFrame:
     """Per (quote, part): the part summary with that quote's own revision and quantity.
 
     Histories are computed once over the union of all quotes' parts; only
