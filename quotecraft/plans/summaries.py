@@ -14,7 +14,7 @@ from quotecraft.operators.keys import item_part_keys, quote_keys, single_part_ke
 from quotecraft.params import AS_OF, HISTORY_YEARS, RECENT_SALES
 from quotecraft.plans.common import inputs, output_folder, rfq_keys
 from quotecraft.sources.erp import ErpTables
-from quotecraft.sources.sinks import write_summary_json, write_summary_text
+from quotecraft.sources.sinks import materialize, write_summary_json, write_summary_text
 
 
 class PartFacts:
@@ -98,7 +98,9 @@ def part_summary(spark: SparkSession, base: str, out: str | None = None,
     """One summary row per RFQ part; with ``write`` also saved as JSON lines."""
     result = _rfq_facts(spark, base, as_of, years).summary()
     if write:
-        write_summary_json(result, output_folder(spark, out, "part_summary"))
+        folder = output_folder(spark, out, "part_summary")
+        result = materialize(result, f"{folder}/table")
+        write_summary_json(result, f"{folder}/json")
     return result
 
 
@@ -107,7 +109,9 @@ def part_summary_text(spark: SparkSession, base: str, out: str | None = None,
                       write: bool = True) -> DataFrame:
     result = summary.summary_text(_rfq_facts(spark, base, as_of, years).summary(), years)
     if write:
-        write_summary_text(result, output_folder(spark, out, "part_summary_text"))
+        folder = output_folder(spark, out, "part_summary_text")
+        result = materialize(result, f"{folder}/table")
+        write_summary_text(result, f"{folder}/text")
     return result
 
 
@@ -126,6 +130,7 @@ def single_part_summary(spark: SparkSession, base: str, part: str = "7700-00010"
     result = pf.summary()
     if write:
         folder = output_folder(spark, out, "single_part_summary")
+        result = materialize(result.coalesce(1), f"{folder}/table")
         write_summary_json(result.coalesce(1), f"{folder}/json")
         write_summary_text(summary.summary_text(result, years).coalesce(1), f"{folder}/text")
     return result
@@ -155,8 +160,9 @@ def quote_part_summary(spark: SparkSession, base: str, out: str | None = None,
     result = summary.finish_summary(facts, ("quote_number", "part_number"))
     if write:
         folder = output_folder(spark, out, "quote_part_summary")
+        result = materialize(result, f"{folder}/table")
         (result.repartition("quote_number").write.mode("overwrite")
-         .option("ignoreNullFields", False).partitionBy("quote_number").json(folder))
+         .option("ignoreNullFields", False).partitionBy("quote_number").json(f"{folder}/json"))
     return result
 
 

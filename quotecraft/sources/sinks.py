@@ -37,3 +37,13 @@ def write_summary_json(df: DataFrame, path: str) -> None:
 def write_summary_text(df: DataFrame, path: str, column: str = "summary_text") -> None:
     """One text block per row, as plain text files."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a result once as Parquet and return the written copy.
+
+    Jobs that both save a result in other formats and return it compute it
+    once this way; the copy also cuts the plan's lineage.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -71,23 +71,19 @@ def order_line_values(key, batches: Iterator[pd.DataFrame], state) -> Iterator[p
     it was emitted with travels along, so callers can keep running totals.
     """
     if state.exists:
-        header, lines, best = state.get
-        header = list(header) if header is not None else None
-        lines = {ln["line_number"] if isinstance(ln, dict) else ln[0]: list(ln.values()) if isinstance(ln, dict) else list(ln)
-                 for ln in (lines or [])}
-        best = {b["line_number"] if isinstance(b, dict) else b[0]: list(b.values()) if isinstance(b, dict) else list(b)
-                for b in (best or [])}
+        saved_header, saved_lines, saved_best = state.get
+        header = list(saved_header) if saved_header is not None else None
+        lines = {ln[0]: list(ln) for ln in saved_lines or []}
+        best = {b[0]: list(b) for b in saved_best or []}
     else:
         header, lines, best = None, {}, {}
     before = {ln: (best[ln][2] if ln in best else None) for ln in lines}
     was_valued = {ln: header is not None and ln in best for ln in lines}
     changed: set[str] = set()
-    header_arrived = False
     for batch in batches:
         for row in batch.to_dict("records"):
             side = row["side"]
             if side == "H":
-                header_arrived = header is None
                 header = [_value(row[f]) for f in HEADER_FIELDS]
                 changed.update(lines)
             elif side == "L":
@@ -104,7 +100,7 @@ def order_line_values(key, batches: Iterator[pd.DataFrame], state) -> Iterator[p
         for ln in sorted(changed):
             if ln in lines and ln in best:
                 line = dict(zip(LINE_FIELDS, lines[ln]))
-                prev_valued = was_valued.get(ln, False) and not header_arrived
+                prev_valued = was_valued.get(ln, False)
                 out.append({"so_number": key[0], **dict(zip(HEADER_FIELDS, header)), **line,
                             "total_value": best[ln][2],
                             "prev_total_value": before.get(ln) if prev_valued else None,

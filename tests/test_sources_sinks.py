@@ -73,7 +73,7 @@ def test_summary_json_keeps_nulls(spark, folder, tmp_path):
     write_tables(spark, folder, rfq_lines=[rfq(1, "P")])
     out = str(tmp_path / "summary")
     summaries.part_summary(spark, folder, out=out)
-    text = "".join(p.read_text() for p in Path(out).glob("part-*.json"))
+    text = "".join(p.read_text() for p in (Path(out) / "json").glob("part-*.json"))
     record = json.loads(text.splitlines()[0])
     assert "recent_so_date" in record and record["recent_so_date"] is None
     assert record["annual_revenue"] == {str(y): 0.0 for y in range(2021, 2027)}
