@@ -13,7 +13,7 @@ from quotecraft.params import AS_OF, HISTORY_YEARS, JOB_ORDER_DAYS
 from quotecraft.plans.common import inputs, output_folder, rfq_keys
 from quotecraft.sources.erp import conform
 from quotecraft.sources.rfq import read_rfq
-from quotecraft.sources.sinks import write_csv
+from quotecraft.sources.sinks import materialize, write_csv
 
 
 def rfq_part_match(spark: SparkSession, base: str, out: str | None = None,
@@ -28,8 +28,9 @@ def rfq_part_match(spark: SparkSession, base: str, out: str | None = None,
     rfq = conform(read_rfq(spark, rfq_path or erp.path("rfq_lines"), rfq_format, column),
                   "rfq_lines")
     keys = rfq.select("part_number").where(F.col("part_number").isNotNull()).distinct()
-    result = matching.match_parts(keys, erp.items, erp.lines)
-    write_csv(result, output_folder(spark, out, "rfq_part_match"))
+    folder = output_folder(spark, out, "rfq_part_match")
+    result = materialize(matching.match_parts(keys, erp.items, erp.lines), f"{folder}/table")
+    write_csv(result, f"{folder}/csv")
     return result
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -12,19 +13,43 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+# Largest detail dataset written as one sorted file; larger ones are range-partitioned.
+SINGLE_FILE_ROWS = 2_000_000
+
+
+def write_ordered(df: DataFrame, order, rows: int, path: str, fmt: str = "parquet") -> None:
+    """Write rows in a global order, choosing the method by the known row count.
+
+    Up to ``SINGLE_FILE_ROWS`` rows go to one task and one file, sorted there;
+    more rows are range-partitioned by the sort key (a sampling pass, then a
+    shuffle), so no task receives more than its share.  ``order`` holds
+    (column, descending) pairs.
+    """
+    order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
+    if rows <= SINGLE_FILE_ROWS:
+        ordered = df.coalesce(1).sortWithinPartitions(*order)
+    else:
+        ordered = df.orderBy(*order)
+    ordered.write.mode("overwrite").format(fmt).save(path)
+
+
 def write_report(overview: DataFrame, details: dict[str, DataFrame], counts: dict[str, int],
-                 path: str, fmt: str = "parquet") -> list[str]:
+                 path: str, fmt: str = "parquet", order: dict | None = None) -> list[str]:
     """Write the overview always and each detail dataset only when it has rows.
 
     ``counts`` holds each detail's row count (taken from the overview, which
-    is computed anyway), so emptiness costs no extra pass.  Returns the names
-    of the datasets written.
+    is computed anyway), so emptiness costs no extra pass; ``order`` gives
+    each detail's sort columns.  Returns the names of the datasets written.
     """
     overview.coalesce(1).write.mode("overwrite").format(fmt).save(f"{path}/overview")
     written = ["overview"]
     for name, df in details.items():
         if counts.get(name, 0) > 0:
-            df.write.mode("overwrite").format(fmt).save(f"{path}/{name}")
+            target = f"{path}/{name}"
+            if order and name in order:
+                write_ordered(df, order[name], counts[name], target, fmt)
+            else:
+                df.write.mode("overwrite").format(fmt).save(target)
             written.append(name)
     return written
 

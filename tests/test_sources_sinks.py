@@ -65,7 +65,7 @@ def test_part_match_csv_round_trip(spark, folder, tmp_path):
                  item_master=[item("P", description="  padded, with comma  ")])
     out = str(tmp_path / "match")
     history.rfq_part_match(spark, folder, out=out)
-    back = spark.read.option("header", True).option("escape", '"').csv(out).collect()
+    back = spark.read.option("header", True).option("escape", '"').csv(f"{out}/csv").collect()
     assert back[0].description == "  padded, with comma  " and back[0].so_number is None
 
 
