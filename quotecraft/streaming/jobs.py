@@ -304,7 +304,7 @@ def average_cost_stream(spark: SparkSession, jobs_path: str, costs_path: str, it
         lists = top.groupBy("part_number").agg(F.collect_list(
             F.struct("release_date", "job_number", "revision", "unit_cost")).alias("jobs"))
         recent_table.write_batch(lists, batch_id)
-        top = (spark.read.schema(RECENT_SCHEMA).parquet(f"{recent_table.path}/batch={batch_id}")
+        top = (spark.read.schema(RECENT_SCHEMA).parquet(f"{recent_table.path}/log/batch={batch_id}")
                .select("part_number", F.explode("jobs").alias("j")).select("part_number", "j.*"))
         kept = top.withColumn("c", F.row_number().over(by_cost)).where(
             F.col("c").between(keep[0], keep[1]))

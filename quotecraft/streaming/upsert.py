@@ -1,38 +1,81 @@
 """Keyed tables maintained by upserts from micro-batches.
 
-The table is an append-only change log: micro-batch ``b`` writes its rows to
-``<path>/batch=<b>`` (overwriting, so a replay after a restart is harmless),
-and a reader keeps, per key, the row from the highest batch.
+The table is a change log plus snapshots.  Micro-batch ``b`` writes its rows
+to ``<path>/log/batch=<b>`` (overwriting, so a replay after a restart is
+harmless).  Every ``compact_every`` batches the current table is written to
+``<path>/snapshots/upto=<b>``.  A reader takes the newest snapshot and the
+log batches after it, and keeps, per key, the row from the highest batch; so
+reads stay proportional to the table plus recent changes, not to the whole
+history of the stream.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class UpsertTable:
-    def __init__(self, path: str, keys: tuple[str, ...], schema: StructType):
+    def __init__(self, path: str, keys: tuple[str, ...], schema: StructType,
+                 compact_every: int = 20):
         self.path, self.keys, self.schema = path.rstrip("/"), keys, schema
+        self.compact_every = compact_every
+
+    @property
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        (df.select([f.name for f in self.schema.fields]).write.mode("overwrite")
-         .parquet(f"{self.path}/batch={batch_id}"))
+        """Upsert one micro-batch's rows; compacts the table every ``compact_every`` batches."""
+        df.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/log/batch={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the table as of batch ``upto`` as a snapshot that later reads start from."""
+        current = self._latest(self._rows(spark, max_batch=upto))
+        current.withColumn("batch", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
+            f"{self.path}/snapshots/upto={upto}")
+
+    def _snapshot(self, spark: SparkSession, max_batch: int | None) -> int | None:
+        try:
+            files = spark.read.parquet(f"{self.path}/snapshots").inputFiles()
+        except Exception:
+            return None
+        marks = {int(m) for f in files for m in re.findall(r"/upto=(\d+)/", f)}
+        if max_batch is not None:
+            marks = {m for m in marks if m <= max_batch}
+        return max(marks) if marks else None
+
+    def _rows(self, spark: SparkSession, max_batch: int | None = None) -> DataFrame:
+        with_batch = StructType([*self.schema.fields, StructField("batch", LongType())])
+        base = self._snapshot(spark, max_batch)
+        log = spark.read.schema(with_batch).parquet(f"{self.path}/log")
+        if base is not None:
+            log = log.where(F.col("batch") > base)
+        if max_batch is not None:
+            log = log.where(F.col("batch") <= max_batch)
+        if base is None:
+            return log
+        snapshot = spark.read.schema(with_batch).parquet(f"{self.path}/snapshots/upto={base}")
+        return snapshot.unionByName(log)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
+            self.columns)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: the newest row of every key."""
-        full = StructType(list(self.schema.fields)).add("batch", "long")
-        log = spark.read.schema(full).parquet(self.path)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
-            [f.name for f in self.schema.fields])
+        return self._latest(self._rows(spark))
 
     def exists(self, spark: SparkSession) -> bool:
         try:
-            spark.read.parquet(self.path).schema
+            spark.read.parquet(f"{self.path}/log").schema
             return True
         except Exception:
             return False

@@ -97,3 +97,19 @@ def test_rfq_stream_matches_each_quote_part_once(spark, folder):
     expected = quote_keys(erp.rfq).join(match_parts(None, erp.items, erp.lines), "part_number")
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
     assert got.count() == 4
+
+
+def test_upsert_table_compacts_and_keeps_newest_rows(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from quotecraft.streaming.upsert import UpsertTable
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = UpsertTable(str(tmp_path / "t"), ("k",), schema, compact_every=2)
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)],
+                                  [("a", 5)]]):
+        table.write_batch(spark.createDataFrame(rows, schema), batch)
+    table.write_batch(spark.createDataFrame([("c", 3)], schema), 2)
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 5), ("b", 4), ("c", 3)]
+    assert sorted(p.name for p in (tmp_path / "t" / "snapshots").iterdir()
+                  if p.name.startswith("upto")) == ["upto=2", "upto=4"]
