@@ -327,6 +327,9 @@ def rfq_stream_match(spark: SparkSession, rfq_path: str, items: DataFrame, lines
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Match arriving RFQ lines, quote by quote, to item rows with each part's latest sale.
 
+    Arriving CSV files are read with every column as text (a headered file
+    per arrival); Parquet arrivals carry the declared RFQ columns.
+
     The match table (item rows with the latest sales line, for every part)
     is computed once into the checkpoint folder and joined to each
     micro-batch.  Each (quote, part) pair is matched once however often it
@@ -338,12 +341,16 @@ def rfq_stream_match(spark: SparkSession, rfq_path: str, items: DataFrame, lines
     except Exception:
         match_parts(None, items, lines).write.mode("overwrite").parquet(match_path)
     matches = spark.read.parquet(match_path)
-    reader = spark.readStream.schema(RFQ_LINES).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        text_schema = StructType([StructField(f.name, StringType()) for f in RFQ_LINES.fields])
+        reader = (spark.readStream.schema(text_schema).format("csv").option("header", True)
+                  .option("escape", '"'))
+    else:
+        reader = spark.readStream.schema(RFQ_LINES).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    requested = (conform(reader.load(rfq_path), "rfq_lines")
+    arriving = reader.load(rfq_path).withColumn("rfq_row", F.col("rfq_row").cast("bigint"))
+    requested = (conform(arriving, "rfq_lines")
                  .where(F.col("part_number").isNotNull())
                  .select("quote_number", "part_number").dropDuplicates(["quote_number", "part_number"]))
     matched = requested.join(matches, "part_number", "inner").select("quote_number", *MATCH_COLUMNS)

@@ -113,3 +113,15 @@ def test_upsert_table_compacts_and_keeps_newest_rows(spark, tmp_path):
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 5), ("b", 4), ("c", 3)]
     assert sorted(p.name for p in (tmp_path / "t" / "snapshots").iterdir()
                   if p.name.startswith("upto")) == ["upto=2", "upto=4"]
+
+
+def test_rfq_stream_reads_csv_arrivals_as_text(spark, folder, tmp_path):
+    write_tables(spark, folder, item_master=[item("00123", "01")])
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    (arrivals / "q1.csv").write_text("rfq_row,quote_number,part_number,revision,quantity\n"
+                                     "1,Q1,00123,01,5\n2,Q1,00123 ,,TBD\n")
+    erp = inputs(spark, folder)
+    got = streams.rfq_stream_match(spark, str(arrivals), erp.items, erp.lines, f"{folder}/out",
+                                   f"{folder}/ck", fmt="csv")
+    assert [(r.quote_number, r.part_number) for r in got.collect()] == [("Q1", "00123")]
