@@ -111,7 +111,7 @@ def cost_explosion(explosion: DataFrame, items: DataFrame, jobs: DataFrame, job_
     made = made_items(items, facility).select(
         F.col("part_number").alias("component_part"),
         F.col("revision").alias("component_revision"), "standard_cost")
-    kept = explosion.join(made, ["component_part", "component_revision"], "inner")
+    kept = _freeze(explosion.join(made, ["component_part", "component_revision"], "inner"))
     parts = kept.select(F.col("component_part").alias("part_number")).distinct()
     averages = part_averages(parts, jobs, job_costs, days_before(as_of, days)).select(
         F.col("part_number").alias("component_part"),
