@@ -244,3 +244,11 @@ def extended_fields(facts: DataFrame, manufacturing: DataFrame, costs: DataFrame
         round2(F.col("recent_total_value")).alias("recent_total_value"),
         round2(F.col("recent_unit_price") - unit).alias("unit_margin"),
         round2(F.col("potential_revenue") - unit * F.col("rfq_qty").cast("double")).alias("total_margin"))
+
+
+def summary_json(summary: DataFrame) -> DataFrame:
+    """Each summary row rendered as one JSON object, NULL fields written out explicitly."""
+    fields = [c for c in summary.columns]
+    return summary.select(
+        "part_number",
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("summary_json"))

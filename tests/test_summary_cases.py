@@ -136,3 +136,15 @@ def test_extended_fields(spark, folder):
     r = summaries.part_summary_extended(spark, folder).collect()[0]
     assert r.avg_cost_current_revision == 15.0 and r.recent_unit_cost == 12.0
     assert r.recent_total_value == 100.0 and r.unit_margin == 13.0 and r.total_margin == 130.0
+
+
+def test_summary_json_column_keeps_nulls(spark, folder):
+    import json
+
+    from quotecraft.operators.summary import summary_json
+
+    write_tables(spark, folder, rfq_lines=[rfq(1, "P")])
+    row = summary_json(summaries.part_summary(spark, folder, write=False)).collect()[0]
+    record = json.loads(row.summary_json)
+    assert record["recent_so_date"] is None and record["recent_sales_orders"] == []
+    assert record["annual_revenue"]["2026"] == 0.0
