@@ -24,7 +24,8 @@ def shared_buckets(members: DataFrame, member: str, block: int = BLOCK) -> DataF
     """Rows of ``members`` (bucket, ``member``, ...) whose bucket others share, with ``cell``.
 
     Rows with the same ``cell`` are to be compared.  A bucket of n members is
-    dealt over g = ceil(n / block) blocks; a row then appears in g cells.
+    dealt over g = ceil(n / block) blocks; a row then appears in g cells.  ``own`` is the
+    row's block, and ``same`` tells that the cell compares this block with itself.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     g = F.ceil(F.col("size") / block).cast("int")
@@ -33,7 +34,7 @@ def shared_buckets(members: DataFrame, member: str, block: int = BLOCK) -> DataF
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (dealt.withColumn("with", other)
             .withColumn("cell", F.xxhash64("bucket", F.least("own", "with"), F.greatest("own", "with")))
-            .drop("size", "blocks", "own", "with"))
+            .withColumn("same", F.col("own") == F.col("with")).drop("size", "blocks", "with"))
 
 
 def link_labels(close: np.ndarray) -> np.ndarray:

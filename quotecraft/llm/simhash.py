@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecraft.llm.buckets import compare_cells, link_labels, shared_buckets
@@ -85,20 +85,39 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return compare_cells(shared_buckets(members, "fingerprint"), compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """doc_id, text_key, fingerprint, its group's smallest fingerprint and smallest doc_id, for every row."""
+    hashed = stored(python_ready(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"),
+                                              fingerprints(F.col("text"), words).alias("fingerprint")), "simhash")
+    distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash")
+    roots = connected_components(fingerprint_links(distinct, max_bits))
+    rooted = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = rooted.join(firsts, "component").select("fingerprint", "component", "component_id")
+    return hashed.join(named, "fingerprint")
+
+
 def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reached over links of ``max_bits`` bits or
     fewer.  Documents without words share fingerprint zero and link like any other.
-    Rows with a null doc_id are kept, but name no component unless all its rows are so.
+    Rows with a null doc_id are kept; a group of such rows only has a null component_id.
     """
-    hashed = stored(python_ready(docs).select("doc_id", fingerprints(F.col("text"), words)
-                                              .alias("fingerprint")), "simhash")
-    distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash")
-    roots = connected_components(fingerprint_links(distinct, max_bits))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = rooted.join(firsts, "component").select("fingerprint", "component_id")
-    return hashed.join(named, "fingerprint").select(
+    return _grouped(docs, words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the one with the smallest doc_id stays.
+
+    A row repeated with the same doc_id and text stays once.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    kept = _grouped(docs, words, max_bits).groupBy("component").agg(F.min_by("text_key", order).alias("text_key"))
+    # The whole row travels as one value, so that its columns can have any name.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    nth = F.row_number().over(Window.partitionBy("text_key").orderBy("text_key"))
+    return rows.join(kept.select("text_key"), "text_key").withColumn("nth", nth).where("nth = 1").select(
+        *[F.col("row")[c].alias(c) for c in docs.columns])

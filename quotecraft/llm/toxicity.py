@@ -158,10 +158,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, max_rows: int) -> DataFrame:
     """(key, text, label) of at most ``max_rows`` labelled documents, chosen by a hash of doc_id.
 
-    The choice is made on ids alone; only chosen texts are read onwards.
+    The choice is made on ids alone.  They are broadcast, at most ``max_rows`` longs, so
+    that texts which weren't chosen aren't moved.
     """
     chosen = (labels.where(usable & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
-    return (docs.select("doc_id", "text").join(chosen, "doc_id")
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col("doc_id").alias("key"), "text", "label"))
