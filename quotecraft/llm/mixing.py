@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotecraft.llm.tables import stored
+
 # Poisson(r) is drawn as a sum of independent parts with means up to this one.
 _MEAN_PART = 32.0
 # Terms beyond the mean after which the remaining probability is below double precision.
@@ -66,6 +68,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", weights: dict[str, float]
     rates = repetition_rates(docs, weights, temperature)
     parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / _MEAN_PART).cast("int"))
     rates = rates.withColumn("parts", parts).withColumn("sums", _distribution(F.col("rate") / F.col("parts")))
+    # Written first, so that the planner knows the size and needn't shuffle the documents to join them.
+    rates = stored(rates, "rates")
     # The whole row travels as one value, so that its columns can have any name.
     rows = docs.select(F.col(key).alias("key"), F.col("source").alias("from"), F.struct(*docs.columns).alias("row"))
     drawn = F.aggregate(
