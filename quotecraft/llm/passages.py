@@ -26,6 +26,10 @@ from quotecraft.llm.components import connected_components
 from quotecraft.llm.tables import python_ready, stored
 
 
+# Texts hashed together; more save little time.
+_TEXTS = 256
+
+
 @dataclass(frozen=True)
 class PassageSettings:
     """``around`` words on either side decide a cut, so paragraphs have about twice as many words.
@@ -64,38 +68,52 @@ def _shingles(words: np.ndarray, n: int) -> np.ndarray:
     return _mixed(out, 0xC2B2AE3D27D4EB4F)
 
 
-def paragraphs(words: np.ndarray, lines: np.ndarray, s: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths, in words, of the paragraphs with enough words."""
-    cuts = lines
-    if len(words) > 2 * s.around + 1:
-        pairs = _mixed(words[:-1] * np.uint64(31) + words[1:], s.seed)
-        windows = np.lib.stride_tricks.sliding_window_view(pairs, 2 * s.around + 1)
-        lowest = np.flatnonzero(windows.argmin(axis=1) == s.around) + s.around
-        cuts = np.unique(np.concatenate([lines, lowest]))
-    cuts = cuts[cuts < len(words)]
-    sizes = np.diff(np.append(cuts, len(words)))
-    kept = sizes >= max(s.least_words, s.shingle)
-    return cuts[kept], sizes[kept]
-
-
-def describe(text: str | None, s: PassageSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of words, id and band keys (one column a band) of each paragraph of a whole text."""
-    words, lines = _word_hashes(text)
-    at, sizes = paragraphs(words, lines, s)
-    if not len(at):
-        return at, sizes, np.zeros(0, np.int64), np.zeros((0, s.bands), np.int32)
-    grams = _shingles(words, s.shingle)
+def describe(texts: list[str | None], s: PassageSettings) -> tuple[np.ndarray, ...]:
+    """The paragraphs of whole texts: text number, start and length in words, id, and band keys (a column each).
+
+    The words of all texts lie in one array, parted by gaps wider than what decides a
+    cut, so that a text's paragraphs don't depend on its neighbours in the array.
+    """
+    gap = 2 * s.around
+    words, lines, starts, at = [np.zeros(gap, np.uint64)], [np.zeros(0, np.int64)], [], gap
+    for text in texts:
+        found, line_starts = _word_hashes(text)
+        starts.append(at)
+        lines.append(line_starts + at)
+        words += [found, np.zeros(gap, np.uint64)]
+        at += len(found) + gap
+    starts = np.array(starts, np.int64)
+    ends = np.append(starts[1:] - gap, at - gap) if len(starts) else starts
+    words = np.concatenate(words)
+
+    pairs = _mixed(words[:-1] * np.uint64(31) + words[1:], s.seed)
+    outside = np.concatenate([[0], np.repeat(ends, gap) + np.tile(np.arange(gap), len(ends)) - 1]) if len(ends) else np.arange(len(pairs))
+    pairs[outside[outside < len(pairs)]] = 2 ** 64 - 1
+    pairs[:gap] = 2 ** 64 - 1
+    n = len(pairs) - 2 * s.around
+    middle, low = pairs[s.around:s.around + n], np.ones(n, bool)
+    for k in range(1, s.around + 1):
+        low &= (middle < pairs[s.around - k:][:n]) & (middle <= pairs[s.around + k:][:n])
+    cuts = np.unique(np.concatenate([*lines, ends, np.flatnonzero(low) + s.around]))
+    sizes = np.diff(cuts, append=len(words))
+    text = np.searchsorted(starts, cuts, side="right") - 1
+    kept = (text >= 0) & (sizes >= max(s.least_words, s.shingle))
+    kept[kept] &= cuts[kept] < ends[text[kept]]
+    cuts, sizes, text = cuts[kept], sizes[kept], text[kept]
+    keys = np.zeros((len(cuts), s.bands), np.uint64)
+    if not len(cuts):
+        return text, cuts, sizes, np.zeros(0, np.int64), keys.astype(np.int32)
+
     # Shingles lie within a paragraph: [start, start + words - shingle + 1).
-    edges = np.stack([at, at + sizes - s.shingle + 1], axis=1).ravel()
-    padded = np.append(grams, np.uint64(2 ** 64 - 1))
-    lowest = lambda x: np.minimum.reduceat(x, edges)[::2]
-    keys = np.zeros((len(at), s.bands), np.uint64)
+    grams = _shingles(words, s.shingle)
+    edges = np.stack([cuts, cuts + sizes - s.shingle + 1], axis=1).ravel()
     for band in range(s.bands):
         for row in range(s.rows):
-            keys[:, band] = _mixed(keys[:, band] + lowest(_mixed(padded, s.seed + 2 * (band * s.rows + row))), 0x165667B19E3779F9)
-    padded[-1] = 0
-    ids = _mixed(np.add.reduceat(_mixed(padded, 77), edges)[::2] + sizes.astype(np.uint64), 0xA0761D6478BD642F)
-    return at, sizes, ids.view(np.int64), (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            # Shingle hashes are well mixed, so a product with an odd number orders them anew.
+            factor = np.uint64((0x9E3779B97F4A7C15 * (2 * (s.seed + band * s.rows + row) + 1)) % 2 ** 64)
+            keys[:, band] = _mixed(keys[:, band] + np.minimum.reduceat(grams * factor, edges)[::2], 0x165667B19E3779F9)
+    ids = _mixed(np.add.reduceat(_mixed(grams, 77), edges)[::2] + sizes.astype(np.uint64), 0xA0761D6478BD642F)
+    return text, cuts - starts[text], sizes, ids.view(np.int64), (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def repeated_paragraphs(docs: DataFrame, settings: PassageSettings | None = None) -> DataFrame:
@@ -112,11 +130,11 @@ def repeated_paragraphs(docs: DataFrame, settings: PassageSettings | None = None
 
     def describe_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [describe(t, s) for t in batch["text"]]
-            at, sizes, ids, keys = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [], [], np.zeros((0, s.bands)))
-            owner = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame({"doc_id": owner, "start": at, "words": sizes, "paragraph": ids,
-                                **{b: keys[:, i] for i, b in enumerate(bands)}})
+            for i in range(0, len(batch), _TEXTS):
+                part = batch.iloc[i:i + _TEXTS]
+                text, at, sizes, ids, keys = describe(part["text"].to_list(), s)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[text], "start": at, "words": sizes, "paragraph": ids,
+                                    **{b: keys[:, i] for i, b in enumerate(bands)}})
 
     texts = python_ready(docs).where("doc_id is not null and text <> ''").select("doc_id", "text")
     found = stored(texts.mapInPandas(describe_all, "doc_id long, start int, words int, paragraph long, "
@@ -152,8 +170,8 @@ def _similar(texts: DataFrame, found: DataFrame, bands: list[str], s: PassageSet
             rows = []
             for text, places in zip(batch["text"], batch["wanted"], strict=True):
                 words, _ = _word_hashes(text)
-                rows += [(p["paragraph"], np.unique(_shingles(words[p["start"]:p["start"] + p["words"]], s.shingle)).view(np.int64))
-                         for p in places]
+                grams = _shingles(words, s.shingle).view(np.int64)
+                rows += [(p["paragraph"], grams[p["start"]:p["start"] + p["words"] - s.shingle + 1]) for p in places]
             yield pd.DataFrame(rows, columns=["paragraph", "shingles"])
 
     shingles = texts.join(wanted, "doc_id").select("text", "wanted").mapInPandas(read, "paragraph long, shingles array<long>")
@@ -164,8 +182,8 @@ def _similar(texts: DataFrame, found: DataFrame, bands: list[str], s: PassageSet
         sizes = cell["shingles"].map(len).to_numpy()
         _, column = np.unique(np.concatenate(cell["shingles"].to_list()), return_inverse=True)
         held = np.zeros((len(cell), column.max() + 1), np.float32)
-        held[np.repeat(np.arange(len(cell)), sizes), column] = 1
-        both = held @ held.T
+        held[np.repeat(np.arange(len(cell)), sizes), column] = 1  # a shingle counts once, however often it occurs
+        both, sizes = held @ held.T, held.sum(axis=1)
         low = link_labels(both >= s.similarity * (sizes[:, None] + sizes[None, :] - both) - 1e-6)
         ids, tied = cell["paragraph"].to_numpy(), low != np.arange(len(cell))
         return ids[tied], ids[low[tied]]
