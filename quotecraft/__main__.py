@@ -30,6 +30,9 @@ from quotecraft.session import build_session
 MODULES = (rfq, checks, history, summaries, reports, bom, approx, prediction, refresh)
 
 
+_PARAMETER_TYPES = {"int": int, "float": float, "bool": lambda text: text.strip().lower() in ("1", "true", "yes")}
+
+
 def jobs() -> dict[str, object]:
     """Every public job: functions of the plan modules whose first parameters are (spark, base)."""
     found = {}
@@ -60,9 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.as_of and "as_of" in accepted:
         kwargs["as_of"] = as_datetime(args.as_of)
     for name, value in list(kwargs.items()):
-        default = accepted[name].default if name in accepted else None
-        if isinstance(default, int) and not isinstance(default, bool):
-            kwargs[name] = int(value)
+        kind = str(accepted[name].annotation).split(" |")[0] if name in accepted else "str"
+        if isinstance(value, str) and kind in _PARAMETER_TYPES:
+            kwargs[name] = _PARAMETER_TYPES[kind](value)
     if "out" in accepted:
         kwargs.setdefault("out", f"{args.out.rstrip('/')}/files")
     spark = build_session(f"quotecraft {args.job}")

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.  At 1% the 5%
-# error budget is five standard deviations; small sets are counted exactly.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (log2 of its registers).  Its standard error is 0.8%, so the 5%
+# error budget is six standard deviations; sets of up to some thousand values are kept as lists,
+# whose counts are exact.
+DISTINCT_LOG_REGISTERS = 14
 # Quantile sketch accuracy: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
-def distinct_parts_per_quote(rfq: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_parts_per_quote(rfq: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Estimated distinct part numbers per quote, plus a total row with a NULL quote."""
     return (rfq.rollup("quote_number")
-            .agg(F.approx_count_distinct("part_number", rsd).cast("double").alias("estimated_parts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("part_number", log_registers))
+                 .cast("double").alias("estimated_parts")))
 
 
 def unit_cost_quantiles(costed_jobs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

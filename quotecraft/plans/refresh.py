@@ -29,11 +29,16 @@ from quotecraft.params import AS_OF, HISTORY_YEARS
 from quotecraft.plans.common import inputs, output_folder
 from quotecraft.plans.summaries import PartFacts
 from quotecraft.sources.erp import ErpTables
+from quotecraft.sources.sinks import read_if_written
 
 
 def _digest(df: DataFrame) -> Column:
-    """A 64-bit hash of a whole row, as an exact decimal so sums cannot overflow."""
-    return F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """A 64-bit hash of a whole row, as an exact decimal so sums cannot overflow.
+
+    The hash passes over NULLs, so each column's NULL flag goes in as well: a value that
+    moves to a neighbouring column changes the digest.
+    """
+    return F.xxhash64(*[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(38,0)")
 
 
 def input_fingerprints(erp: ErpTables) -> DataFrame:
@@ -53,13 +58,8 @@ def input_fingerprints(erp: ErpTables) -> DataFrame:
 
 
 def _latest_run(spark: SparkSession, store: str):
-    try:
-        runs = (spark.read.option("recursiveFileLookup", False)
-                .schema("as_of timestamp_ntz, years int, changed_parts long, run string")
-                .parquet(f"{store}/runs"))
-        if runs.isEmpty():
-            return None
-    except Exception:
+    runs = read_if_written(spark, f"{store}/runs")
+    if runs is None:
         return None
     return runs.orderBy(F.col("run").desc()).first()
 

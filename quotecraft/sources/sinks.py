@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,24 +14,25 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-# Largest detail dataset written as one sorted file; larger ones are range-partitioned.
-SINGLE_FILE_ROWS = 2_000_000
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if nothing is there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def write_ordered(df: DataFrame, order, rows: int, path: str, fmt: str = "parquet") -> None:
-    """Write rows in a global order, choosing the method by the known row count.
+def write_ordered(df: DataFrame, order, path: str, fmt: str = "parquet") -> None:
+    """Write rows so that the files, read in name order, are sorted.
 
-    Up to ``SINGLE_FILE_ROWS`` rows go to one task and one file, sorted there;
-    more rows are range-partitioned by the sort key (a sampling pass, then a
-    shuffle), so no task receives more than its share.  ``order`` holds
+    Rows are range-partitioned by the sort key, so no task receives more than its
+    share; adaptive execution merges the partitions of small results.  ``order`` holds
     (column, descending) pairs.
     """
-    order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
-    if rows <= SINGLE_FILE_ROWS:
-        ordered = df.coalesce(1).sortWithinPartitions(*order)
-    else:
-        ordered = df.orderBy(*order)
-    ordered.write.mode("overwrite").format(fmt).save(path)
+    by = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
+    df.orderBy(*by).write.mode("overwrite").format(fmt).save(path)
 
 
 def write_report(overview: DataFrame, details: dict[str, DataFrame], counts: dict[str, int],
@@ -47,7 +49,7 @@ def write_report(overview: DataFrame, details: dict[str, DataFrame], counts: dic
         if counts.get(name, 0) > 0:
             target = f"{path}/{name}"
             if order and name in order:
-                write_ordered(df, order[name], counts[name], target, fmt)
+                write_ordered(df, order[name], target, fmt)
             else:
                 df.write.mode("overwrite").format(fmt).save(target)
             written.append(name)

@@ -40,6 +40,7 @@ from quotecraft.params import AS_OF, HISTORY_YEARS, KEEP_RANKS, RECENT_JOBS, yea
 from quotecraft.sources.erp import conform
 from quotecraft.schemas import JOB_COSTS, JOBS, RFQ_LINES, SO_HEADERS, SO_LINES, SO_RELEASES
 from quotecraft.session import ship_package
+from quotecraft.sources.sinks import read_if_written
 from quotecraft.streaming.sources import run_until_caught_up, stream_table
 from quotecraft.streaming.state import (
     HEADER_FIELDS,
@@ -210,15 +211,7 @@ def annual_revenue_stream(spark: SparkSession, headers_path: str, lines_path: st
              - F.sum(F.when(F.col("was_valued"), F.coalesce("prev_total_value", F.lit(0)))
                      .otherwise(F.lit(0)))).cast("decimal(38,5)").alias("d_revenue"),
             (F.count(F.lit(1)) - F.count(F.when(F.col("was_valued"), True))).alias("d_lines"))
-        current = (table.read(spark).join(delta.select("part_number", "year"),
-                                          ["part_number", "year"], "left_semi")
-                   if table.exists(spark) else None)
-        merged = delta
-        if current is not None:
-            merged = delta.join(current, ["part_number", "year"], "left")
-        else:
-            merged = delta.withColumn("revenue", F.lit(None).cast("decimal(38,5)")).withColumn(
-                "lines", F.lit(None).cast("long"))
+        merged = delta.join(table.read(spark, before=batch_id), ["part_number", "year"], "left")
         table.write_batch(merged.select(
             "part_number", "year",
             (F.coalesce("revenue", F.lit(0)) + F.col("d_revenue")).cast("decimal(38,5)").alias("revenue"),
@@ -289,12 +282,9 @@ def average_cost_stream(spark: SparkSession, jobs_path: str, costs_path: str, it
 
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("part_number").distinct()
-        held = (recent_table.read(spark).join(touched, "part_number", "left_semi")
-                .select("part_number", F.explode("jobs").alias("j")).select("part_number", "j.*")
-                if recent_table.exists(spark) else None)
-        pool = batch.select("part_number", "release_date", "job_number", "revision", "unit_cost")
-        if held is not None:
-            pool = pool.unionByName(held)
+        held = (recent_table.read(spark, before=batch_id).join(touched, "part_number", "left_semi")
+                .select("part_number", F.explode("jobs").alias("j")).select("part_number", "j.*"))
+        pool = batch.select("part_number", "release_date", "job_number", "revision", "unit_cost").unionByName(held)
         by_recency = Window.partitionBy("part_number").orderBy(
             F.col("release_date").desc(), F.col("job_number").desc())
         by_cost = Window.partitionBy("part_number").orderBy(
@@ -336,9 +326,7 @@ def rfq_stream_match(spark: SparkSession, rfq_path: str, items: DataFrame, lines
     arrives; matches are appended to a Parquet sink with exactly-once commits.
     """
     match_path = f"{checkpoint}/match_table"
-    try:
-        spark.read.parquet(match_path).schema
-    except Exception:
+    if read_if_written(spark, match_path) is None:
         match_parts(None, items, lines).write.mode("overwrite").parquet(match_path)
     matches = spark.read.parquet(match_path)
     if fmt == "csv":

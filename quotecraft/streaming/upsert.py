@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from quotecraft.sources.sinks import read_if_written
+
 
 class UpsertTable:
     def __init__(self, path: str, keys: tuple[str, ...], schema: StructType,
@@ -36,23 +38,21 @@ class UpsertTable:
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the table as of batch ``upto`` as a snapshot that later reads start from."""
-        current = self._latest(self._rows(spark, max_batch=upto))
+        # Built on an older snapshot, never on the one that a replay is about to replace.
+        current = self._latest(self._rows(spark, max_batch=upto, before_snapshot=upto))
         current.withColumn("batch", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
             f"{self.path}/snapshots/upto={upto}")
 
-    def _snapshot(self, spark: SparkSession, max_batch: int | None) -> int | None:
-        try:
-            files = spark.read.parquet(f"{self.path}/snapshots").inputFiles()
-        except Exception:
-            return None
-        marks = {int(m) for f in files for m in re.findall(r"/upto=(\d+)/", f)}
-        if max_batch is not None:
-            marks = {m for m in marks if m <= max_batch}
-        return max(marks) if marks else None
+    def _snapshot(self, spark: SparkSession, before: int | None) -> int | None:
+        found = read_if_written(spark, f"{self.path}/snapshots")
+        marks = {int(m) for f in found.inputFiles() for m in re.findall(r"/upto=(\d+)/", f)} if found is not None else set()
+        return max((m for m in marks if before is None or m < before), default=None)
 
-    def _rows(self, spark: SparkSession, max_batch: int | None = None) -> DataFrame:
+    def _rows(self, spark: SparkSession, max_batch: int | None = None, before_snapshot: int | None = None) -> DataFrame:
         with_batch = StructType([*self.schema.fields, StructField("batch", LongType())])
-        base = self._snapshot(spark, max_batch)
+        base = self._snapshot(spark, before_snapshot)
+        if not self.exists(spark):
+            return spark.createDataFrame([], with_batch)
         log = spark.read.schema(with_batch).parquet(f"{self.path}/log")
         if base is not None:
             log = log.where(F.col("batch") > base)
@@ -69,13 +69,13 @@ class UpsertTable:
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
             self.columns)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: the newest row of every key."""
-        return self._latest(self._rows(spark))
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest row of every key, as it was before batch ``before`` if that is given.
+
+        A batch that merges into the table reads it this way: after a stop, the batch runs again
+        and must not take its own first attempt for earlier state, nor read what it replaces.
+        """
+        return self._latest(self._rows(spark, None if before is None else before - 1, before))
 
     def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.parquet(f"{self.path}/log").schema
-            return True
-        except Exception:
-            return False
+        return read_if_written(spark, f"{self.path}/log") is not None

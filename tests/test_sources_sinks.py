@@ -12,6 +12,7 @@ from quotecraft.plans import checks, history, reports, summaries
 from quotecraft.sources.erp import MissingColumnError, read_jdbc_table, read_table
 from quotecraft.sources.rfq import RfqInputError, read_rfq
 from tests.conftest import cost, header, item, job, line, release, rfq, write_tables
+from quotecraft.sources.sinks import write_ordered
 
 
 def _csv(path: Path, text: str) -> str:
@@ -106,21 +107,36 @@ def test_history_report_with_no_keys(spark, folder, tmp_path):
     assert [(r.records, r.unique_parts) for r in got] == [(0, 0)] * 3
 
 
-def test_batch_reports_resume_without_redoing(spark, folder, tmp_path):
+def test_ordered_files_are_sorted_in_name_order(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id * 7919 % 1000 AS k").repartition(5)
+    write_ordered(rows, (("k", True),), str(tmp_path / "o"))
+    files = sorted((tmp_path / "o").glob("part-*"))
+    assert [r.k for f in files for r in spark.read.parquet(str(f)).collect()] == list(range(999, -1, -1))
+
+
+def test_batch_reports_resume_and_refuse_other_parameters(spark, folder, tmp_path):
     write_tables(spark, folder,
                  rfq_lines=[rfq(1, "P", quote="Q1"), rfq(2, "P", quote="Q2"), rfq(3, None, quote="Q3")],
-                 item_master=[item("P")], jobs=[job("J1", "P", released="2024-01-01")],
+                 item_master=[item("P")],
+                 jobs=[job("J1", "P", released="2024-01-01"), job("J2", "P", released="2025-01-01")],
                  so_headers=[header("S1")], so_lines=[line("S1", "001", "P")],
                  so_releases=[release("S1", "001", "000", 5)])
-    out = str(tmp_path / "batch")
-    first = sorted(map(tuple, reports.rfq_batch_reports(spark, folder, out=out, buckets=2).collect()))
+    out = tmp_path / "batch"
+    run = lambda **kw: sorted(map(tuple, reports.rfq_batch_reports(spark, folder, out=str(out), groups=2, **kw).collect()))
+    first = run()
     assert len(first) == 9 and ("Q3", "Cost Analysis", 0, 0) in first
-    assert ("Q1", "Manufacturing History", 1, 1) in first
-    done = sorted(p.name for p in (tmp_path / "batch" / "done").iterdir() if p.name.startswith("bucket"))
-    stamps = {d: (tmp_path / "batch" / "done" / d).stat().st_mtime_ns for d in done}
-    again = sorted(map(tuple, reports.rfq_batch_reports(spark, folder, out=out, buckets=2).collect()))
-    assert again == first
-    assert stamps == {d: (tmp_path / "batch" / "done" / d).stat().st_mtime_ns for d in done}
+    assert ("Q1", "Manufacturing History", 2, 1) in first
+    own = out / "reports" / "quote_number=Q1"
+    assert sorted(p.name for p in own.iterdir()) == [f"dataset={n}" for n in ("costs", "manufacturing", "overview", "sales")]
+    assert [p.name for p in (out / "reports" / "quote_number=Q3").iterdir()] == ["dataset=overview"]
+    assert [r.job_number for r in spark.read.parquet(str(own / "dataset=manufacturing")).collect()] == ["J2", "J1"]
+    done = sorted(p for p in (out / "done").iterdir() if p.name.startswith("group"))
+    stamps = [p.stat().st_mtime_ns for p in done]
+    assert run() == first and stamps == [p.stat().st_mtime_ns for p in done]
+    done[0].rename(tmp_path / "uncommitted")  # as after a stop before the group's commit
+    assert run() == first
+    with pytest.raises(ValueError):
+        run(years=10)
 
 
 def test_conform_load_drops_exact_repeats(spark, folder, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotecraft.operators.keys import quote_keys
 from quotecraft.operators.matching import match_parts
@@ -125,3 +126,20 @@ def test_rfq_stream_reads_csv_arrivals_as_text(spark, folder, tmp_path):
     got = streams.rfq_stream_match(spark, str(arrivals), erp.items, erp.lines, f"{folder}/out",
                                    f"{folder}/ck", fmt="csv")
     assert [(r.quote_number, r.part_number) for r in got.collect()] == [("Q1", "00123")]
+
+
+def test_upsert_state_before_a_replayed_batch(spark, tmp_path):
+    """A batch that runs again after a stop sees the table as it was, also where it wrote a snapshot."""
+    from quotecraft.streaming.upsert import UpsertTable
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = UpsertTable(str(tmp_path / "t"), ("k",), schema, compact_every=2)
+    assert table.read(spark, before=0).count() == 0
+
+    def add_one(batch_id: int) -> None:
+        new = spark.createDataFrame([("a", 1)], schema).withColumnRenamed("v", "more")
+        merged = new.join(table.read(spark, before=batch_id), "k", "left").selectExpr("k", "coalesce(v, 0) + more AS v")
+        table.write_batch(merged, batch_id)
+
+    for batch in (0, 1, 1, 2, 2, 3, 4, 4):  # repeats stand for stops between write and commit
+        add_one(batch)
+    assert [tuple(r) for r in table.read(spark).collect()] == [("a", 5)]
