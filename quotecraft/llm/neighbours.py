@@ -29,15 +29,16 @@ from quotecraft.llm.vectors import usable
 class SearchSettings:
     """``sample`` bounds the vectors that place the centres, and with ``leaf`` the number of lists.
 
-    ``border`` and ``reach`` are the distance ratios up to which a vector is entered in, and a
-    query searches, further lists; ``copies`` limits only how often a vector is repeated.
+    ``border`` is the distance ratio up to which a vector is entered in further lists, and
+    ``copies`` limits how often it is repeated.  The ratio up to which a query searches further
+    lists is fitted to find the share ``recall`` of the sample's own nearest neighbours.
     """
 
     sample: int = 8192
     leaf: int = 64
     border: float = 1.02
     copies: int = 3
-    reach: float = 1.12
+    recall: float = 0.97
     links: int = 12
     block: int = 4096
     seed: int = 29
@@ -89,6 +90,27 @@ def near_centres(x: np.ndarray, centres: np.ndarray, graph: np.ndarray, ratio: f
         seen[row, at] = np.sqrt(((x[row] - centres[at]) ** 2).sum(axis=1))
 
 
+def entries(x: np.ndarray, centres: np.ndarray, graph: np.ndarray, ratio: float, copies: int) -> np.ndarray:
+    """Which lists each row belongs to: those within ``ratio``, the nearest ``copies`` of them."""
+    found = near_centres(x, centres, graph, ratio)
+    if copies < len(centres):
+        found[found > np.partition(found, copies - 1, axis=1)[:, copies - 1:copies]] = np.inf
+    return np.isfinite(found)
+
+
+def fitted_reach(x: np.ndarray, centres: np.ndarray, graph: np.ndarray, k: int, s: SearchSettings) -> float:
+    """The distance ratio up to which lists must be searched, by comparing with an exact search of the sample."""
+    held = np.concatenate([entries(x[i:i + 1024], centres, graph, s.border, s.copies) for i in range(0, len(x), 1024)])
+    needed = []
+    for i in range(min(len(x), 256)):
+        far = ((x - x[i]) ** 2).sum(axis=1)
+        far[i] = np.inf
+        ratios = np.linalg.norm(centres - x[i], axis=1)
+        ratios = ratios / max(ratios.min(), 1e-12)
+        needed += [ratios[held[j]].min() for j in np.argsort(far, kind="stable")[:k] if j != i]
+    return float(np.quantile(needed, s.recall)) + 1e-9 if needed else 1.0
+
+
 def nearest_in(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int
                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query the ids and distances of its ``k`` nearest rows of ``x``, ties to smaller ids."""
@@ -120,18 +142,17 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, settings: SearchSe
         return vectors.sparkSession.createDataFrame([], empty)
     sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(s.sample).toPandas()
     rng = np.random.default_rng(s.seed)
-    centres = balanced_centres(rows_of(sample["embedding"]), s.leaf, rng)
+    x = rows_of(sample["embedding"])
+    centres = balanced_centres(x, s.leaf, rng)
     graph = centre_graph(centres, s.links, rng)
+    reach = fitted_reach(x, centres, graph, k, s)
 
     def assigned(ratio: float, copies: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for i in range(0, len(batch), 1024):
                     part = batch.iloc[i:i + 1024]
-                    found = near_centres(rows_of(part["embedding"]), centres, graph, ratio)
-                    if copies < len(centres):
-                        found[found > np.partition(found, copies - 1, axis=1)[:, copies - 1:copies]] = np.inf
-                    row, at = np.nonzero(np.isfinite(found))
+                    row, at = np.nonzero(entries(rows_of(part["embedding"]), centres, graph, ratio, copies))
                     yield part.iloc[row].assign(list=at)
         return run
 
@@ -152,7 +173,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, settings: SearchSe
     sizes = dict(lists.groupBy("list").count().collect())
     parts = F.array(*[F.lit(-(-sizes.get(i, 1) // s.block)) for i in range(len(centres))])[F.col("list")]
     blocks = lists.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-    asked = points.where(is_query).mapInPandas(assigned(s.reach, len(centres)), schema).withColumn(
+    asked = points.where(is_query).mapInPandas(assigned(reach, len(centres)), schema).withColumn(
         "part", F.explode(F.sequence(F.lit(0), parts - 1)))
     found = asked.groupBy("list", "part").cogroup(blocks.groupBy("list", "part")).applyInPandas(
         compare, "query_id long, vec_id long, score double")

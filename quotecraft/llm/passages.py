@@ -121,7 +121,7 @@ def repeated_paragraphs(docs: DataFrame, settings: PassageSettings | None = None
     that two or more documents share.
 
     ``passage_id`` names the group of equal and similar paragraphs, and ``kept`` its first
-    occurrence by doc_id and place; removing the others leaves each passage once.  Null and
+    occurrence by doc_id and place; removing the others leaves each paragraph once.  Null and
     empty texts have no paragraphs, nor have rows without a doc_id.  Repeated rows of one
     document don't make a passage repeat.
     """
