@@ -39,7 +39,7 @@ _WORDS = re.compile(r" *[^ ]+| +")
 # Longer words are merged one by one on a heap; all others advance together.
 _LONG = 64
 # Characters encoded at a time; bounds memory whatever the batch holds.
-_CHARS = 8_000_000
+_CHARS = 4_000_000
 
 
 @dataclass(frozen=True)
