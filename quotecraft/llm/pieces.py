@@ -34,12 +34,16 @@ from pyspark.sql import DataFrame
 from quotecraft.llm.tables import python_ready
 
 MODEL_FILE = "piece_bpe_32k.model"
-_MARK, _NONE = "▁", np.int64(1) << 62
+_MARK = "▁"
+# Rank of a pair that can't merge, and the symbol of a place that was merged into the one before it.
+_NONE, _GONE = np.int64(1) << 62, np.int64(-1) << 40
 _WORDS = re.compile(r" *[^ ]+| +")
 # Longer words are merged one by one on a heap; all others advance together.
 _LONG = 64
 # Characters encoded at a time; bounds memory whatever the batch holds.
 _CHARS = 4_000_000
+# Words of similar length merged together; few enough for their arrays to stay in the processor's cache.
+_TOGETHER = 4096
 
 
 @dataclass(frozen=True)
@@ -97,35 +101,31 @@ class PieceCodec:
             found &= (x >> np.uint64(11)) * 2.0 ** -53 >= self.settings.dropout
         return np.where(found, at, -1)
 
-    def _merge_together(self, symbols: np.ndarray, owner: np.ndarray, place: np.ndarray, keys: np.ndarray
-                        ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Advance the agendas of all words by one merge a round; returns the symbols left, by word."""
-        done = []
-        n = len(symbols)
-        join = np.full(n, -1)
-        near = np.flatnonzero(owner[1:] == owner[:-1])
-        join[near] = self._candidates(symbols[near], symbols[near + 1], keys[owner[near]], place[near])
-        while len(symbols):
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            order = np.where(join >= 0, self.ranks[join] * (1 << 32) + np.arange(len(join)), _NONE)
-            best = np.minimum.reduceat(order, starts)
-            live = best < _NONE
-            alive = np.repeat(live, np.diff(np.append(starts, len(symbols))))
-            done.append((owner[~alive], place[~alive], symbols[~alive]))
-            at = best[live] & 0xFFFFFFFF
-            symbols[at] = self.joined[join[at]]
-            alive[at + 1] = False
-            moved = np.cumsum(alive) - 1
-            symbols, owner, place, join = symbols[alive], owner[alive], place[alive], join[alive]
-            at = moved[at]
-            for changed in (at, at[at > 0] - 1):
-                last = changed + 1 >= len(symbols)
-                after = np.where(last, changed, changed + 1)
-                pair = self._candidates(symbols[changed], symbols[after], keys[owner[changed]], place[changed])
-                join[changed] = np.where(last | (owner[changed] != owner[after]), -1, pair)
-        owner, place, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
-        order = np.lexsort((place, owner))
-        return owner[order], place[order], symbols[order]
+    def _merge_together(self, symbols: np.ndarray, keys: np.ndarray) -> None:
+        """Advance the agendas of all words by one merge a round, in place.
+
+        Each row is a word, followed by at least one ``_GONE``; merged symbols leave ``_GONE`` behind.
+        """
+        end = symbols.shape[1] - 1
+        after = np.tile(np.minimum(np.arange(end + 1) + 1, end), (len(symbols), 1))
+        before = np.tile(np.arange(end + 1) - 1, (len(symbols), 1))
+        join = np.full(symbols.shape, -1)
+        join[:, :-1] = self._candidates(symbols[:, :-1], symbols[:, 1:], keys[:, None], np.arange(end))
+        rank = np.where(join >= 0, self.ranks[join], _NONE)
+        live = np.arange(len(symbols))
+        while len(live):
+            at = rank[live].argmin(axis=1)
+            able = rank[live, at] < _NONE
+            live, at = live[able], at[able]
+            gone = after[live, at]
+            symbols[live, at] = self.joined[join[live, at]]
+            symbols[live, gone], rank[live, gone] = _GONE, _NONE
+            after[live, at] = after[live, gone]
+            before[live, after[live, at]] = at
+            # Before the first symbol comes place -1, the _GONE at the row's end, which joins nothing.
+            for left in (at, before[live, at]):
+                pair = self._candidates(symbols[live, left], symbols[live, after[live, left]], keys[live], left)
+                join[live, left], rank[live, left] = pair, np.where(pair >= 0, self.ranks[pair], _NONE)
 
     def merge_on_heap(self, symbols: np.ndarray, key: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         """The same agenda for one word of any length, as a heap; returns places and symbols."""
@@ -159,23 +159,25 @@ class PieceCodec:
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths) - lengths
-        owner = np.repeat(np.arange(len(words)), lengths)
-        place = np.arange(len(codes)) - starts[owner]
         symbols = self.chars[codes]
         symbols = np.where(symbols < 0, -1 - codes, symbols)
         keys = np.fromiter((crc32(w.encode(), self.settings.seed) for w in words), np.uint64, len(words))
         keys = keys * np.uint64(0xC2B2AE3D27D4EB4F) + variants.astype(np.uint64) * np.uint64(0x165667B19E3779F9)
-        short = lengths[owner] <= _LONG
-        parts = [self._merge_together(symbols[short], owner[short], place[short], keys)] if short.any() else []
+        by_length = np.argsort(lengths, kind="stable")[:np.count_nonzero(lengths <= _LONG)]
+        merged = np.full(len(symbols), _GONE)
+        for i in range(0, len(by_length), _TOGETHER):
+            some = by_length[i:i + _TOGETHER]
+            place = np.arange(lengths[some[-1]] + 1)
+            at = np.minimum(starts[some, None] + place, len(symbols) - 1)
+            rows = np.where(place < lengths[some, None], symbols[at], _GONE)
+            self._merge_together(rows, keys[some])
+            left = rows != _GONE
+            merged[at[left]] = rows[left]
         for i in np.flatnonzero(lengths > _LONG):
-            at, merged = self.merge_on_heap(symbols[starts[i]:starts[i] + lengths[i]], keys[i])
-            parts.append((np.full(len(at), i), at, merged))
-        if not parts:
-            return np.zeros(0, np.int32), np.zeros(len(words), np.int64)
-        owner, place, symbols = (np.concatenate(x) for x in zip(*parts, strict=True))
-        if len(parts) > 1:
-            order = np.lexsort((place, owner))
-            owner, symbols = owner[order], symbols[order]
+            at, pieces = self.merge_on_heap(symbols[starts[i]:starts[i] + lengths[i]], keys[i])
+            merged[starts[i] + at] = pieces
+        left = merged != _GONE
+        owner, symbols = np.repeat(np.arange(len(words)), lengths)[left], merged[left]
         # Characters without a piece become their UTF-8 bytes.
         code = -1 - symbols
         width = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
