@@ -5,7 +5,8 @@
 
 The result is written as Parquet to ``<out>/result``; jobs that also write
 their own formats put those in ``<out>/files``.  ``--param name=value`` passes keyword
-parameters; ``--as-of`` sets the report moment.
+parameters; ``--as-of`` sets the report moment.  ``--rfq-csv`` takes the RFQ lines from a CSV
+file with a header, and ``--rfq-column`` names its part-number column.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from quotecraft.plans import (
     summaries,
 )
 from quotecraft.session import build_session
+from quotecraft.sources.erp import ErpTables
+from quotecraft.sources.rfq import read_rfq
 
 MODULES = (rfq, checks, history, summaries, reports, bom, approx, prediction, refresh)
 
@@ -54,6 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--base", required=True, help="folder holding <table>.parquet extracts")
     parser.add_argument("--out", required=True, help="folder for the result")
     parser.add_argument("--as-of", help="report moment, e.g. 2026-12-01T00:00:00")
+    parser.add_argument("--rfq-csv", help="CSV file to take the RFQ lines from")
+    parser.add_argument("--rfq-column", default="part_number", help="its part-number column")
     parser.add_argument("--param", action="append", default=[], help="extra name=value")
     args = parser.parse_args(argv)
 
@@ -69,7 +74,11 @@ def main(argv: list[str] | None = None) -> None:
     if "out" in accepted:
         kwargs.setdefault("out", f"{args.out.rstrip('/')}/files")
     spark = build_session(f"quotecraft {args.job}")
-    fn(spark, args.base, **kwargs).write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/result")
+    base = args.base
+    if args.rfq_csv:
+        base = ErpTables(spark, base, overrides={
+            "rfq_lines": read_rfq(spark, args.rfq_csv, "csv", args.rfq_column)})
+    fn(spark, base, **kwargs).write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/result")
 
 
 if __name__ == "__main__":

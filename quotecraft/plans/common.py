@@ -9,9 +9,13 @@ from quotecraft.session import checkpoint_root, work_folder
 from quotecraft.sources.erp import ErpTables
 
 
-def inputs(spark: SparkSession, base: str) -> ErpTables:
+def inputs(spark: SparkSession, base: str | ErpTables) -> ErpTables:
+    """The tables of a job: those in the folder ``base``, or ready ones given in its place.
+
+    Ready tables let any job run on an RFQ typed as CSV or on tables of a database.
+    """
     checkpoint_root(spark)
-    return ErpTables(spark, base)
+    return base if isinstance(base, ErpTables) else ErpTables(spark, base)
 
 
 def rfq_keys(erp: ErpTables) -> DataFrame:

@@ -25,8 +25,11 @@ def rfq_part_match(spark: SparkSession, base: str, out: str | None = None,
     part-number column, fail before any work).
     """
     erp = inputs(spark, base)
-    rfq = conform(read_rfq(spark, rfq_path or erp.path("rfq_lines"), rfq_format, column),
-                  "rfq_lines")
+    if rfq_path or "rfq_lines" not in erp.overrides:
+        rfq = conform(read_rfq(spark, rfq_path or erp.path("rfq_lines"), rfq_format, column),
+                      "rfq_lines")
+    else:
+        rfq = erp.rfq
     keys = rfq.select("part_number").where(F.col("part_number").isNotNull()).distinct()
     folder = output_folder(spark, out, "rfq_part_match")
     result = materialize(matching.match_parts(keys, erp.items, erp.lines), f"{folder}/table")

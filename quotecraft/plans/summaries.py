@@ -18,15 +18,21 @@ from quotecraft.sources.sinks import materialize, write_summary_json, write_summ
 
 
 class PartFacts:
-    """The three histories of one key set and the per-part facts derived from them."""
+    """The three histories of one key set and the per-part facts derived from them.
+
+    ``every_part`` says that the keys cover nearly all rows: the histories are then not
+    filtered by part first, which would shuffle the largest tables to remove little.
+    The facts are joined to the keys either way.
+    """
 
     def __init__(self, erp: ErpTables, keys: DataFrame, as_of: datetime = AS_OF,
-                 years: int = HISTORY_YEARS):
+                 years: int = HISTORY_YEARS, every_part: bool = False):
         self.erp, self.keys, self.as_of, self.years = erp, keys, as_of, years
+        wanted = None if every_part else keys
         self.manufacturing = manufacturing.manufacturing_history(
-            keys, erp.jobs, erp.job_costs, as_of, years)
-        self.sales = sales.sales_history(keys, erp.headers, erp.lines, erp.releases, as_of, years)
-        self.costs = costing.average_cost(keys, erp.items, erp.jobs, erp.job_costs, as_of, years)
+            wanted, erp.jobs, erp.job_costs, as_of, years)
+        self.sales = sales.sales_history(wanted, erp.headers, erp.lines, erp.releases, as_of, years)
+        self.costs = costing.average_cost(wanted, erp.items, erp.jobs, erp.job_costs, as_of, years)
 
     def facts(self, keys: DataFrame | None = None, firsts: DataFrame | None = None,
               key_columns: tuple[str, ...] = ("part_number",)) -> DataFrame:
@@ -140,7 +146,7 @@ def all_parts_summary(spark: SparkSession, base: str, as_of: datetime = AS_OF,
                       years: int = HISTORY_YEARS) -> DataFrame:
     """The part summary for every item-master part; RFQ fields still come from all RFQ lines."""
     erp = inputs(spark, base)
-    return PartFacts(erp, item_part_keys(erp.items), as_of, years).summary()
+    return PartFacts(erp, item_part_keys(erp.items), as_of, years, every_part=True).summary()
 
 
 def quote_part_summary(spark: SparkSession, base: str, out: str | None = None,
