@@ -30,9 +30,10 @@ def latest_order_lines(lines: DataFrame) -> DataFrame:
 def match_parts(keys: DataFrame | None, items: DataFrame, lines: DataFrame) -> DataFrame:
     """Each item-master row of a key part, with the part's latest sales line (NULLs if never sold).
 
-    The key filter runs before the per-part maximum, so only requested parts are ranked.
+    The per-part maximum comes before the key filter, so that a part sold on very many lines
+    is reduced before any shuffle.  Spark moves the filter below it where it can broadcast the keys.
     """
-    latest = latest_order_lines(restrict_to_parts(lines, keys)).select(
+    latest = restrict_to_parts(latest_order_lines(lines), keys).select(
         "part_number", "so_number", F.col("revision").alias("last_order_revision"),
         F.col("price").alias("so_price"), F.col("quantity").alias("last_order_qty"))
     matched = restrict_to_parts(items, keys).join(latest, on="part_number", how="left")

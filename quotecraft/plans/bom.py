@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecraft.operators import bom as ops
+from quotecraft.operators.report import BOM_ORDER
 from quotecraft.params import AS_OF, BOM_COST_DAYS, MAX_BOM_DEPTH
 from quotecraft.plans.common import inputs, rfq_keys
 from quotecraft.sources.erp import ErpTables
+from quotecraft.sources.sinks import write_ordered
 
 
 def _rfq_roots(erp: ErpTables) -> DataFrame:
@@ -32,10 +34,16 @@ def bom_depth_by_root(spark: SparkSession, base: str, max_depth: int = MAX_BOM_D
 
 
 def bom_cost_explosion(spark: SparkSession, base: str, as_of: datetime = AS_OF,
-                       days: int = BOM_COST_DAYS, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+                       days: int = BOM_COST_DAYS, max_depth: int = MAX_BOM_DEPTH,
+                       out: str | None = None) -> DataFrame:
+    """Components of the quoted assemblies with their costs; with ``out`` also written there in report order."""
     erp = inputs(spark, base)
     explosion = ops.explode_bom(_rfq_roots(erp), erp.bom, max_depth)
-    return ops.cost_explosion(explosion, erp.items, erp.jobs, erp.job_costs, as_of, days)
+    costed = ops.cost_explosion(explosion, erp.items, erp.jobs, erp.job_costs, as_of, days)
+    if out is None:
+        return costed
+    write_ordered(costed, BOM_ORDER, out)
+    return spark.read.schema(costed.schema).parquet(out)
 
 
 def bom_all_assemblies_cost(spark: SparkSession, base: str, as_of: datetime = AS_OF,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from quotecraft.operators.bom import BomDepthError
@@ -67,3 +69,14 @@ def test_edge_integrity_issues(spark, folder):
     assert ("A", "01", 1.0, "self_loop", 1) in issues
     assert ("Z", "01", 0.0, "zero_quantity", 1) in issues and ("Z", "01", 0.0, "missing_component", 1) in issues
     assert ("B", None, 1.0, "missing_component", 1) in issues
+
+
+def test_cost_report_is_written_level_by_level(spark, folder, tmp_path):
+    write_tables(spark, folder, rfq_lines=[rfq(1, "TOP", "01")],
+                 item_master=[item(p) for p in ("TOP", "A", "B", "C")],
+                 bom_edges=[edge("TOP", "C"), edge("TOP", "B"), edge("B", "A")])
+    out = str(tmp_path / "report")
+    bom.bom_cost_explosion(spark, folder, out=out)
+    files = sorted(Path(out).glob("*.parquet"))
+    written = [r.component_part for f in files for r in spark.read.parquet(str(f)).collect()]
+    assert written == ["TOP", "B", "C", "A"]
