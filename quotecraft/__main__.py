@@ -24,16 +24,19 @@ from quotecraft.plans import (
     refresh,
     reports,
     rfq,
+    screening,
     summaries,
+    trends,
+    worksheet,
 )
 from quotecraft.session import build_session
 from quotecraft.sources.erp import ErpTables
 from quotecraft.sources.rfq import read_rfq
 
-MODULES = (rfq, checks, history, summaries, reports, bom, approx, prediction, refresh)
+MODULES = (rfq, checks, history, summaries, reports, bom, approx, prediction, refresh, trends, screening, worksheet)
 
 
-_PARAMETER_TYPES = {"int": int, "float": float, "bool": lambda text: text.strip().lower() in ("1", "true", "yes")}
+_PARAMETER_TYPES = {"int": int, "float": float, "datetime": as_datetime, "bool": lambda text: text.strip().lower() in ("1", "true", "yes")}
 
 
 def jobs() -> dict[str, object]:

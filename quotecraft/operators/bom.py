@@ -94,6 +94,37 @@ def explode_bom(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH
     return result.select(*EXPLOSION_COLUMNS)
 
 
+def component_needs(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+    """Quantity of each bottom-level component that one piece of each root takes, over all paths.
+
+    Paths that meet in a node are added up level by level, so their number doesn't matter.
+    Missing edge quantities count as 0.
+    """
+    edges = _freeze(bom_edges(bom).select(
+        F.col("parent_part").alias("node_part"), F.col("parent_revision").alias("node_revision"), "component_part",
+        "component_revision", F.coalesce("quantity", F.lit(0)).cast("double").alias("per_parent")))
+    root, component = ("root_part", "root_revision"), ("component_part", "component_revision")
+    frontier = roots.select(*root, F.col("root_part").alias("node_part"), F.col("root_revision").alias("node_revision"),
+                            F.lit(1.0).alias("needed"))
+    levels = []
+    while True:
+        step = _freeze(frontier.join(edges, ["node_part", "node_revision"]).groupBy(*root, *component).agg(
+            F.sum(F.col("needed") * F.col("per_parent")).alias("needed")))
+        if levels and step.isEmpty():
+            break
+        if len(levels) == max_depth:
+            raise BomDepthError(f"bill of materials deeper than {max_depth} levels: a cycle")
+        levels.append(step)
+        frontier = step.withColumnsRenamed({"component_part": "node_part", "component_revision": "node_revision"})
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
+    assemblies = edges.select(F.col("node_part").alias("component_part"),
+                              F.col("node_revision").alias("component_revision")).distinct()
+    return (reached.join(assemblies, [*component], "left_anti").groupBy(*root, *component)
+            .agg(F.sum("needed").alias("needed")))
+
+
 def made_items(items: DataFrame, facility: str = "default") -> DataFrame:
     """Item rows of one facility that are made here (purchased flag present and not 'Y')."""
     return items.where((F.col("facility") == facility) & F.col("purchased").isNotNull()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecraft.operators import bom as ops
+from quotecraft.operators import summary
 from quotecraft.operators.report import BOM_ORDER
 from quotecraft.params import AS_OF, BOM_COST_DAYS, MAX_BOM_DEPTH
-from quotecraft.plans.common import inputs, rfq_keys
+from quotecraft.plans.common import inputs, output_folder, rfq_keys
 from quotecraft.sources.erp import ErpTables
 from quotecraft.sources.sinks import write_ordered
 
@@ -46,6 +47,46 @@ def bom_cost_explosion(spark: SparkSession, base: str, as_of: datetime = AS_OF,
     return spark.read.schema(costed.schema).parquet(out)
 
 
+def bom_cost_report(spark: SparkSession, base: str, as_of: datetime = AS_OF, days: int = BOM_COST_DAYS,
+                    max_depth: int = MAX_BOM_DEPTH, out: str | None = None) -> DataFrame:
+    """The costed components of each quoted assembly as numbered lines, written in reading order.
+
+    An assembly's lines go by level, parent and component.
+    """
+    costed = bom_cost_explosion(spark, base, as_of, days, max_depth)
+    root = ("root_part", "root_revision")
+    reading = Window.partitionBy(*root).orderBy("bom_level", "parent_label", "component_part", "parent_revision",
+                                                "component_revision", "quantity", "standard_cost")
+    report = costed.select(*root, F.row_number().over(reading).alias("report_line"), "bom_level", "parent_label",
+                           "parent_revision", "component_part", "component_revision", "quantity", "standard_cost",
+                           "average_cost", "job_count")
+    path = f"{output_folder(spark, out, 'bom_cost_report')}/lines"
+    write_ordered(report, [(c, False) for c in (*root, "report_line")], path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def quote_material_needs(spark: SparkSession, base: str, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+    """Bottom-level components that each request for quote takes, beside what stock has free.
+
+    Structures are walked once per quoted part revision and then multiplied by each quote's quantity.
+    """
+    erp = inputs(spark, base)
+    quoted = summary.first_lines(erp.rfq, by=("quote_number", "part_number")).where("rfq_qty > 0").select(
+        "quote_number", F.col("part_number").alias("root_part"), F.col("current_revision").alias("root_revision"), "rfq_qty")
+    needs = ops.component_needs(ops.item_roots(quoted.select("root_part", "root_revision"), erp.items), erp.bom, max_depth)
+    required = quoted.join(needs, ["root_part", "root_revision"]).groupBy(
+        "quote_number", "component_part", "component_revision").agg(
+        F.sum(F.col("rfq_qty") * F.col("needed")).alias("required_qty")).where("required_qty <> 0")
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0))
+    free = (erp.items.where("facility = 'default'")
+            .groupBy(F.col("part_number").alias("component_part"), F.col("revision").alias("component_revision"))
+            .agg(F.max(amount("on_hand") + amount("on_order") - amount("booked")).cast("double").alias("free")))
+    available = F.coalesce("free", F.lit(0.0))
+    return required.join(free, ["component_part", "component_revision"], "left").select(
+        "quote_number", "component_part", "component_revision", "required_qty", available.alias("available_qty"),
+        F.greatest(F.col("required_qty") - available, F.lit(0.0)).alias("shortage"))
+
+
 def bom_all_assemblies_cost(spark: SparkSession, base: str, as_of: datetime = AS_OF,
                             days: int = BOM_COST_DAYS, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
     erp = inputs(spark, base)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecraft.functions.money import NUMBER_PATTERN, parse_quantity
+from quotecraft.operators.keys import item_part_keys, part_keys
+from quotecraft.operators.suggestions import part_suggestions
 from quotecraft.plans.common import inputs, output_folder
 from quotecraft.sources.erp import conform
 from quotecraft.sources.rfq import read_rfq
@@ -61,3 +63,10 @@ def rfq_profile(spark: SparkSession, base: str) -> DataFrame:
     return rfq.groupBy("quote_number").agg(
         F.count(F.lit(1)).alias("rfq_rows"),
         F.count_distinct("part_number").alias("unique_parts"))
+
+
+def rfq_part_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Known parts one typing error away from quoted part numbers that the item master doesn't have."""
+    erp = inputs(spark, base)
+    known = item_part_keys(erp.items)
+    return part_suggestions(part_keys(erp.rfq).join(known, "part_number", "left_anti"), known)

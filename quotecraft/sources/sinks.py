@@ -24,15 +24,15 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_ordered(df: DataFrame, order, path: str, fmt: str = "parquet") -> None:
+def write_ordered(df: DataFrame, order, path: str, fmt: str = "parquet", **options) -> None:
     """Write rows so that the files, read in name order, are sorted.
 
     Rows are range-partitioned by the sort key, so no task receives more than its
     share; adaptive execution merges the partitions of small results.  ``order`` holds
-    (column, descending) pairs.
+    (column, descending) pairs, ``options`` go to the writer.
     """
     by = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
-    df.orderBy(*by).write.mode("overwrite").format(fmt).save(path)
+    df.orderBy(*by).write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
 def write_report(overview: DataFrame, details: dict[str, DataFrame], counts: dict[str, int],
