@@ -11,10 +11,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -27,7 +25,7 @@ from pyspark.sql.types import (
 
 from quotecraft.functions.money import COST_PARTS, sales_unit_price, total_of, unit_cost
 from quotecraft.functions.times import ts_literal
-from quotecraft.operators.costing import AVERAGE_COST_COLUMNS
+from quotecraft.operators.costing import AVERAGE_COST_COLUMNS, rank_recent_jobs, trimmed_averages
 from quotecraft.operators.keys import restrict_to_parts
 from quotecraft.operators.manufacturing import (
     HISTORY_STATUSES,
@@ -39,49 +37,24 @@ from quotecraft.operators.sales import SALES_COLUMNS
 from quotecraft.params import AS_OF, HISTORY_YEARS, KEEP_RANKS, RECENT_JOBS, years_before
 from quotecraft.sources.erp import conform
 from quotecraft.schemas import JOB_COSTS, JOBS, RFQ_LINES, SO_HEADERS, SO_LINES, SO_RELEASES
-from quotecraft.session import ship_package
 from quotecraft.sources.sinks import read_if_written
 from quotecraft.streaming.sources import run_until_caught_up, stream_table
-from quotecraft.streaming.state import (
-    HEADER_FIELDS,
-    LINE_FIELDS,
-    job_cost_merger,
-    order_line_values,
-)
 from quotecraft.streaming.upsert import UpsertTable
 
-JOB_FIELDS = tuple(f.name for f in JOBS.fields if f.name != "job_number")
-COST_FIELDS = tuple(f.name for f in JOB_COSTS.fields if f.name != "job_number")
-
 
 def _fields(schema: StructType, names: tuple[str, ...]) -> list[StructField]:
     by_name = {f.name: f for f in schema.fields}
     return [by_name[n] for n in names]
 
 
-def _job_cost_union(jobs: DataFrame, costs: DataFrame) -> DataFrame:
-    job_side = jobs.select("job_number", *JOB_FIELDS,
-                           *[F.lit(None).cast(f.dataType).alias(f.name)
-                             for f in _fields(JOB_COSTS, COST_FIELDS)], F.lit("J").alias("side"))
-    cost_side = costs.select("job_number", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                            for f in _fields(JOBS, JOB_FIELDS)],
-                             *COST_FIELDS, F.lit("C").alias("side"))
-    return job_side.unionByName(cost_side)
+def _arriving(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the time of the micro-batch that brought each row, which is the same on a replay."""
+    return df.withColumn(name, F.current_timestamp())
 
 
-def _merged_jobs(jobs: DataFrame, costs: DataFrame, emit_once_complete: bool) -> DataFrame:
-    out_schema = StructType([JOBS.fields[0], *_fields(JOBS, JOB_FIELDS),
-                             *_fields(JOB_COSTS, COST_FIELDS),
-                             StructField("has_cost_row", BooleanType())])
-    state_schema = StructType([*_fields(JOBS, JOB_FIELDS), *_fields(JOB_COSTS, COST_FIELDS),
-                               StructField("has_job", BooleanType()),
-                               StructField("has_cost", BooleanType()),
-                               StructField("emitted", BooleanType())])
-    ship_package(jobs.sparkSession)
-    mode = "append" if emit_once_complete else "update"
-    return _job_cost_union(jobs, costs).groupBy("job_number").applyInPandasWithState(
-        job_cost_merger(JOB_FIELDS, COST_FIELDS, emit_once_complete), out_schema, state_schema,
-        mode, GroupStateTimeout.NoTimeout)
+def _newest(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
+    """One row per key: the greatest by ``order``, where nulls come first."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("row")).select("row.*")
 
 
 def manufacturing_history_stream(spark: SparkSession, jobs_path: str, costs_path: str,
@@ -90,65 +63,49 @@ def manufacturing_history_stream(spark: SparkSession, jobs_path: str, costs_path
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the key parts' manufacturing history current as jobs and cost rows arrive.
 
-    A job is emitted as soon as it arrives and again when its cost row
-    arrives (or the reverse order), and upserted by job number.
+    A job is upserted by its number as soon as it arrives, and again with its costs once
+    both are there, whichever came first.
     """
     cutoff = years_before(as_of, years)
     jobs = stream_table(spark, jobs_path, "jobs", max_files_per_trigger=max_files_per_trigger)
-    jobs = restrict_to_parts(jobs.where((F.col("release_date") >= ts_literal(cutoff))
-                                        & F.col("status").isin(*HISTORY_STATUSES)), keys)
-    costs = stream_table(spark, costs_path, "job_costs", max_files_per_trigger=max_files_per_trigger)
+    jobs = _arriving(restrict_to_parts(jobs.where((F.col("release_date") >= ts_literal(cutoff))
+                                                  & F.col("status").isin(*HISTORY_STATUSES)), keys), "job_arrived")
+    costs = _arriving(stream_table(spark, costs_path, "job_costs", max_files_per_trigger=max_files_per_trigger),
+                      "cost_arrived")
+    changes = jobs.unionByName(jobs.join(costs, "job_number"), allowMissingColumns=True)
     table = UpsertTable(out, ("job_number",), manufacturing_schema())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(with_job_costing(batch).select(*MANUFACTURING_COLUMNS), batch_id)
+        rows = _newest(batch, ("job_number",), ("job_arrived", "cost_arrived"))
+        table.write_batch(with_job_costing(rows).select(*MANUFACTURING_COLUMNS), batch_id)
 
-    run_until_caught_up(_merged_jobs(jobs, costs, False).writeStream.outputMode("update")
-                        .foreachBatch(upsert), checkpoint)
+    run_until_caught_up(changes.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
     return table.read(spark)
 
 
 def manufacturing_schema() -> StructType:
     return StructType([*_fields(JOBS, ("job_number", "part_number", "revision", "due_date",
                                        "quantity", "customer_number", "status", "release_date")),
-                       *_fields(JOB_COSTS, COST_FIELDS),
+                       *_fields(JOB_COSTS, COST_PARTS),
                        StructField("total_cost", DoubleType()), StructField("unit_cost", DoubleType())])
 
 
-def _order_union(headers: DataFrame, lines: DataFrame, releases: DataFrame) -> DataFrame:
-    cols = {"so_number": "string", "customer_number": "string", "customer_name": "string",
-            "order_date": "timestamp_ntz", "line_number": "string", "part_number": "string",
-            "revision": "string", "item_status": "string", "quantity": "decimal(17,5)",
-            "release_number": "string", "net_price": "decimal(17,5)"}
-
-    def shaped(df: DataFrame, side: str) -> DataFrame:
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
-                           for c, t in cols.items()], F.lit(side).alias("side"))
+def _released_lines(spark: SparkSession, headers_path: str, lines_path: str, releases_path: str,
+                    keys: DataFrame | None, cutoff: datetime, max_files: int | None) -> DataFrame:
+    """A stream of order lines with their header and one of their releases, once all three are there."""
+    headers, lines, releases = (
+        stream_table(spark, path, name, max_files_per_trigger=max_files)
+        for path, name in ((headers_path, "so_headers"), (lines_path, "so_lines"), (releases_path, "so_releases")))
+    headers = _arriving(headers.where(F.col("order_date") >= ts_literal(cutoff)), "header_arrived")
+    lines = _arriving(restrict_to_parts(lines, keys), "line_arrived")
+    return lines.join(headers, "so_number").join(releases, ["so_number", "line_number"])
 
-    return shaped(headers, "H").unionByName(shaped(lines, "L")).unionByName(shaped(releases, "R"))
 
-
-def _valued_lines(headers: DataFrame, lines: DataFrame, releases: DataFrame) -> DataFrame:
-    out_schema = StructType([SO_HEADERS.fields[0], *_fields(SO_HEADERS, HEADER_FIELDS),
-                             *_fields(SO_LINES, LINE_FIELDS),
-                             StructField("total_value", SO_RELEASES["net_price"].dataType),
-                             StructField("prev_total_value", SO_RELEASES["net_price"].dataType),
-                             StructField("was_valued", BooleanType())])
-    state_schema = (
-        "header struct<customer_number:string,customer_name:string,order_date:timestamp_ntz>, "
-        "lines array<struct<line_number:string,part_number:string,revision:string,"
-        "item_status:string,quantity:decimal(17,5)>>, "
-        "best array<struct<line_number:string,release_number:string,net_price:decimal(17,5)>>")
-    ship_package(headers.sparkSession)
-    return _order_union(headers, lines, releases).groupBy("so_number").applyInPandasWithState(
-        order_line_values, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
-
-
-def _order_streams(spark: SparkSession, headers_path: str, lines_path: str, releases_path: str,
-                   max_files: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (stream_table(spark, headers_path, "so_headers", max_files_per_trigger=max_files),
-            stream_table(spark, lines_path, "so_lines", max_files_per_trigger=max_files),
-            stream_table(spark, releases_path, "so_releases", max_files_per_trigger=max_files))
+def _valued(batch: DataFrame) -> DataFrame:
+    """Each line of a micro-batch, valued by the highest release in it."""
+    newest = _newest(batch, ("so_number", "line_number"),
+                     ("release_number", "line_arrived", "header_arrived", "net_price"))
+    return newest.withColumnsRenamed({"quantity": "ordered_qty", "net_price": "total_value"})
 
 
 def sales_schema() -> StructType:
@@ -156,32 +113,33 @@ def sales_schema() -> StructType:
              **{f.name: f.dataType for f in SO_HEADERS.fields}}
     types.update({"ordered_qty": SO_LINES["quantity"].dataType, "unit_price": DoubleType(),
                   "total_value": SO_RELEASES["net_price"].dataType})
-    return StructType([StructField(c, types[c]) for c in SALES_COLUMNS])
+    return StructType([*(StructField(c, types[c]) for c in SALES_COLUMNS), SO_RELEASES["release_number"]])
 
 
 def sales_history_stream(spark: SparkSession, headers_path: str, lines_path: str,
                          releases_path: str, keys: DataFrame, out: str, checkpoint: str,
                          as_of: datetime = AS_OF, years: int = HISTORY_YEARS,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the key parts' sales history current as headers, lines and releases arrive."""
-    cutoff = years_before(as_of, years)
-    headers, lines, releases = _order_streams(spark, headers_path, lines_path, releases_path,
-                                              max_files_per_trigger)
-    valued = _valued_lines(headers, restrict_to_parts(lines, keys), releases)
-    table = UpsertTable(out, ("so_number", "line_number"), sales_schema())
+    """Keep the key parts' sales history current as headers, lines and releases arrive.
+
+    The stored row of a line is that of its highest release, in whatever order they come.
+    """
+    released = _released_lines(spark, headers_path, lines_path, releases_path, keys, years_before(as_of, years),
+                               max_files_per_trigger)
+    table = UpsertTable(out, ("so_number", "line_number"), sales_schema(), order=("release_number",))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("order_date") >= ts_literal(cutoff)).select(
-            "so_number", "line_number", "customer_number", "customer_name", "part_number",
-            "revision", "item_status", F.col("quantity").alias("ordered_qty"),
-            sales_unit_price(F.col("total_value"), F.col("quantity")).alias("unit_price"),
-            "total_value", "order_date")
-        table.write_batch(rows, batch_id)
-
-    run_until_caught_up(valued.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return table.read(spark)
+        price = sales_unit_price(F.col("total_value"), F.col("ordered_qty"))
+        table.write_batch(_valued(batch).withColumn("unit_price", price), batch_id)
+
+    run_until_caught_up(released.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
+    return table.read(spark).select(*SALES_COLUMNS)
 
 
+SOLD_LINE = StructType([*_fields(SO_LINES, ("so_number", "line_number", "part_number")),
+                        StructField("year", IntegerType()),
+                        StructField("total_value", SO_RELEASES["net_price"].dataType),
+                        SO_RELEASES["release_number"]])
 REVENUE_STATE = StructType([StructField("part_number", StringType()),
                             StructField("year", IntegerType()),
                             StructField("revenue", DecimalType(38, 5)),
@@ -194,31 +152,23 @@ def annual_revenue_stream(spark: SparkSession, headers_path: str, lines_path: st
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep revenue per part and calendar year current for all sold parts.
 
-    Each changed line contributes its new value and withdraws the value it
-    was last counted with; the exact decimal deltas are added to the stored
-    (part, year) totals, so a restart never counts a line twice.
+    A micro-batch stores its lines with their values and then adds up the parts it touched
+    from the stored lines.  Sums are never carried on, so a replay can't count a line twice.
     """
-    cutoff = years_before(as_of, years)
-    headers, lines, releases = _order_streams(spark, headers_path, lines_path, releases_path,
-                                              max_files_per_trigger)
-    valued = _valued_lines(headers, lines, releases)
-    table = UpsertTable(out, ("part_number", "year"), REVENUE_STATE)
+    released = _released_lines(spark, headers_path, lines_path, releases_path, None, years_before(as_of, years),
+                               max_files_per_trigger)
+    sold = UpsertTable(f"{out}/lines", ("so_number", "line_number"), SOLD_LINE, order=("release_number",))
+    totals = UpsertTable(f"{out}/totals", ("part_number", "year"), REVENUE_STATE)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("order_date") >= ts_literal(cutoff))
-        delta = dated.groupBy("part_number", F.year("order_date").alias("year")).agg(
-            (F.sum(F.coalesce("total_value", F.lit(0)))
-             - F.sum(F.when(F.col("was_valued"), F.coalesce("prev_total_value", F.lit(0)))
-                     .otherwise(F.lit(0)))).cast("decimal(38,5)").alias("d_revenue"),
-            (F.count(F.lit(1)) - F.count(F.when(F.col("was_valued"), True))).alias("d_lines"))
-        merged = delta.join(table.read(spark, before=batch_id), ["part_number", "year"], "left")
-        table.write_batch(merged.select(
-            "part_number", "year",
-            (F.coalesce("revenue", F.lit(0)) + F.col("d_revenue")).cast("decimal(38,5)").alias("revenue"),
-            (F.coalesce("lines", F.lit(0)) + F.col("d_lines")).cast("long").alias("lines")), batch_id)
-
-    run_until_caught_up(valued.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return yearly_revenue_view(table.read(spark), as_of, years)
+        sold.write_batch(_valued(batch).withColumn("year", F.year("order_date")), batch_id)
+        touched = sold.written(spark, batch_id).select("part_number").distinct()
+        totals.write_batch(restrict_to_parts(sold.read(spark), touched).groupBy("part_number", "year").agg(
+            F.coalesce(F.sum("total_value"), F.lit(0)).cast("decimal(38,5)").alias("revenue"),
+            F.count("*").alias("lines")), batch_id)
+
+    run_until_caught_up(released.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
+    return yearly_revenue_view(totals.read(spark), as_of, years)
 
 
 def yearly_revenue_view(totals: DataFrame, as_of: datetime = AS_OF,
@@ -252,64 +202,43 @@ def average_cost_stream(spark: SparkSession, jobs_path: str, costs_path: str, it
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every item's trimmed average job cost current as jobs and cost rows arrive.
 
-    Stage one pairs each qualifying closed job with its cost row (state keyed
-    by job number) and appends each costed job once.  Stage two keeps, per
-    part, its ``recent`` latest costed jobs as a small stored list; every
-    micro-batch merges new jobs into the lists of the parts they touch (a
-    rank-limited window, so a hot part sends few rows per task), re-trims
-    those parts and upserts their per-revision averages, including NULLs for
-    revisions that lost their last kept job.
+    Each part's ``recent`` latest costed jobs are stored as a small list.  A micro-batch
+    merges newly costed jobs into the lists of the parts they touch (a rank-limited window,
+    so a hot part sends few rows per task), trims those parts again and upserts their
+    averages per revision, including NULLs for revisions that lost their last kept job.
     """
     cutoff = years_before(as_of, years)
     jobs = stream_table(spark, jobs_path, "jobs", max_files_per_trigger=max_files_per_trigger)
     jobs = jobs.where((F.col("status") == "CLOSED") & (F.col("quantity") != 0)
                       & (F.col("release_date") > ts_literal(cutoff)))
     costs = stream_table(spark, costs_path, "job_costs", max_files_per_trigger=max_files_per_trigger)
-    costed_path = f"{out}/costed_jobs"
-    paired = _merged_jobs(jobs, costs, True).select(
-        "job_number", "part_number", "revision", "release_date",
+    costed = jobs.join(costs, "job_number").select(
+        "part_number", "release_date", "job_number", "revision",
         unit_cost(total_of(COST_PARTS), F.col("quantity")).alias("unit_cost"))
-    run_until_caught_up(paired.writeStream.outputMode("append").format("parquet")
-                        .option("path", costed_path), f"{checkpoint}/pairs")
-
     recent_table = UpsertTable(f"{out}/recent_jobs", ("part_number",), RECENT_SCHEMA)
     averages = UpsertTable(f"{out}/averages", ("part_number", "revision"), AVERAGE_SCHEMA)
-    costed_schema = StructType([StructField("job_number", StringType()),
-                                StructField("part_number", StringType()),
-                                StructField("revision", StringType()),
-                                StructField("release_date", TimestampNTZType()),
-                                StructField("unit_cost", DoubleType())])
+
+    def listed(lists: DataFrame) -> DataFrame:
+        return lists.select("part_number", F.explode("jobs").alias("j")).select("part_number", "j.*")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("part_number").distinct()
-        held = (recent_table.read(spark, before=batch_id).join(touched, "part_number", "left_semi")
-                .select("part_number", F.explode("jobs").alias("j")).select("part_number", "j.*"))
-        pool = batch.select("part_number", "release_date", "job_number", "revision", "unit_cost").unionByName(held)
-        by_recency = Window.partitionBy("part_number").orderBy(
-            F.col("release_date").desc(), F.col("job_number").desc())
-        by_cost = Window.partitionBy("part_number").orderBy(
-            F.col("unit_cost").asc_nulls_first(), F.col("job_number").asc())
-        top = (pool.withColumn("r", F.row_number().over(by_recency)).where(F.col("r") <= recent)
-               .drop("r"))
-        lists = top.groupBy("part_number").agg(F.collect_list(
-            F.struct("release_date", "job_number", "revision", "unit_cost")).alias("jobs"))
-        recent_table.write_batch(lists, batch_id)
-        top = (spark.read.schema(RECENT_SCHEMA).parquet(f"{recent_table.path}/log/batch={batch_id}")
-               .select("part_number", F.explode("jobs").alias("j")).select("part_number", "j.*"))
-        kept = top.withColumn("c", F.row_number().over(by_cost)).where(
-            F.col("c").between(keep[0], keep[1]))
-        stats = kept.groupBy("part_number", "revision").agg(
-            F.avg("unit_cost").alias("average_cost"), F.count(F.lit(1)).alias("job_count"))
-        revisions = pool.select("part_number", "revision").where(
-            F.col("revision").isNotNull()).distinct()
-        rows = revisions.join(stats, ["part_number", "revision"], "left")
-        averages.write_batch(rows, batch_id)
-
-    source = spark.readStream.schema(costed_schema).parquet(costed_path)
-    run_until_caught_up(source.writeStream.foreachBatch(update), f"{checkpoint}/averages")
-    current = averages.read(spark) if averages.exists(spark) else spark.createDataFrame([], AVERAGE_SCHEMA)
-    return (items.join(current, ["part_number", "revision"], "left")
-            .select(*AVERAGE_COST_COLUMNS))
+        batch = batch.persist()
+        try:
+            held = listed(restrict_to_parts(recent_table.read(spark, before=batch_id),
+                                            batch.select("part_number").distinct()))
+            pool = batch.unionByName(held).distinct()
+            by_recency = Window.partitionBy("part_number").orderBy(F.desc("release_date"), F.desc("job_number"))
+            latest = pool.withColumn("r", F.row_number().over(by_recency)).where(F.col("r") <= recent)
+            recent_table.write_batch(latest.groupBy("part_number").agg(F.collect_list(
+                F.struct("release_date", "job_number", "revision", "unit_cost")).alias("jobs")), batch_id)
+            stats = trimmed_averages(rank_recent_jobs(listed(recent_table.written(spark, batch_id)), recent, keep))
+            revisions = pool.select("part_number", "revision").where(F.col("revision").isNotNull()).distinct()
+            averages.write_batch(revisions.join(stats, ["part_number", "revision"], "left"), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(costed.writeStream.outputMode("append").foreachBatch(update), checkpoint)
+    return items.join(averages.read(spark), ["part_number", "revision"], "left").select(*AVERAGE_COST_COLUMNS)
 
 
 def rfq_stream_match(spark: SparkSession, rfq_path: str, items: DataFrame, lines: DataFrame,

@@ -4,8 +4,8 @@ The table is a change log plus snapshots.  Micro-batch ``b`` writes its rows
 to ``<path>/log/batch=<b>`` (overwriting, so a replay after a restart is
 harmless).  Every ``compact_every`` batches the current table is written to
 ``<path>/snapshots/upto=<b>``.  A reader takes the newest snapshot and the
-log batches after it, and keeps, per key, the row from the highest batch; so
-reads stay proportional to the table plus recent changes, not to the whole
+log batches after it, and keeps, per key, the row from the highest batch (or the
+greatest by the columns ``order``, where given, and only then by batch); so reads stay proportional to the table plus recent changes, not to the whole
 history of the stream.
 """
 
@@ -22,9 +22,9 @@ from quotecraft.sources.sinks import read_if_written
 
 class UpsertTable:
     def __init__(self, path: str, keys: tuple[str, ...], schema: StructType,
-                 compact_every: int = 20):
+                 compact_every: int = 20, order: tuple[str, ...] = ()):
         self.path, self.keys, self.schema = path.rstrip("/"), keys, schema
-        self.compact_every = compact_every
+        self.compact_every, self.order = compact_every, order
 
     @property
     def columns(self) -> list[str]:
@@ -36,6 +36,10 @@ class UpsertTable:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(df.sparkSession, batch_id)
 
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch wrote."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/log/batch={batch_id}")
+
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the table as of batch ``upto`` as a snapshot that later reads start from."""
         # Built on an older snapshot, never on the one that a replay is about to replace.
@@ -65,7 +69,7 @@ class UpsertTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [c for c in self.columns if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.struct(*self.order, "batch")).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
             self.columns)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -11,6 +13,7 @@ from quotecraft.plans import history
 from quotecraft.plans.common import inputs, rfq_keys
 from quotecraft.sources.erp import read_table
 from quotecraft.streaming import jobs as streams
+from quotecraft.streaming.upsert import UpsertTable
 from tests.conftest import cost, header, item, job, line, release, rfq, write_tables
 
 
@@ -103,8 +106,6 @@ def test_rfq_stream_matches_each_quote_part_once(spark, folder):
 def test_upsert_table_compacts_and_keeps_newest_rows(spark, tmp_path):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-    from quotecraft.streaming.upsert import UpsertTable
-
     schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
     table = UpsertTable(str(tmp_path / "t"), ("k",), schema, compact_every=2)
     for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)],
@@ -130,7 +131,6 @@ def test_rfq_stream_reads_csv_arrivals_as_text(spark, folder, tmp_path):
 
 def test_upsert_state_before_a_replayed_batch(spark, tmp_path):
     """A batch that runs again after a stop sees the table as it was, also where it wrote a snapshot."""
-    from quotecraft.streaming.upsert import UpsertTable
     schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
     table = UpsertTable(str(tmp_path / "t"), ("k",), schema, compact_every=2)
     assert table.read(spark, before=0).count() == 0
@@ -143,3 +143,48 @@ def test_upsert_state_before_a_replayed_batch(spark, tmp_path):
     for batch in (0, 1, 1, 2, 2, 3, 4, 4):  # repeats stand for stops between write and commit
         add_one(batch)
     assert [tuple(r) for r in table.read(spark).collect()] == [("a", 5)]
+
+
+@pytest.mark.parametrize("name", ["manufacturing", "sales", "revenue", "costs"])
+def test_streams_recover_from_a_stop_inside_a_batch(spark, folder, monkeypatch, name):
+    """The second batch fails once after it wrote rows and a snapshot; the next run must still end right."""
+    stops = []
+
+    class Stopping(UpsertTable):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs, compact_every=1)
+
+        def write_batch(self, df, batch_id):
+            super().write_batch(df, batch_id)
+            if batch_id == 1 and not stops:
+                stops.append(batch_id)
+                raise RuntimeError("stopped")
+
+    monkeypatch.setattr(streams, "UpsertTable", Stopping)
+    write_tables(spark, folder, rfq_lines=[rfq(1, "P")], item_master=[item("P")],
+                 jobs=[job(f"J{i}", "P", released=f"2025-01-0{i}") for i in range(1, 6)],
+                 job_costs=[cost(f"J{i}", i * 10) for i in range(1, 6)],
+                 so_headers=[header("S1")], so_lines=[line("S1", "001", "P", qty=2), line("S1", "002", "P")],
+                 so_releases=[release("S1", "001", "000", 10), release("S1", "001", "001", 30), release("S1", "002", "000", 5)])
+    erp, paths = inputs(spark, folder), {"out": f"{folder}/out", "checkpoint": f"{folder}/ck", "max_files_per_trigger": 1}
+    for table in ("so_headers", "so_lines"):
+        _arrive(spark, folder, table, ["true"])
+    _arrive(spark, folder, "so_releases", ["release_number = '001'", "release_number = '000'"])
+    _arrive(spark, folder, "jobs", ["job_number < 'J3'", "job_number >= 'J3'"])
+    _arrive(spark, folder, "job_costs", ["job_number = 'J1'", "job_number <> 'J1'"])
+    made = [f"{folder}/in/{t}" for t in ("jobs", "job_costs")]
+    sold = [f"{folder}/in/{t}" for t in ("so_headers", "so_lines", "so_releases")]
+    run = {"manufacturing": lambda: streams.manufacturing_history_stream(spark, *made, rfq_keys(erp), **paths),
+           "sales": lambda: streams.sales_history_stream(spark, *sold, rfq_keys(erp), **paths),
+           "revenue": lambda: streams.annual_revenue_stream(spark, *sold, **paths),
+           "costs": lambda: streams.average_cost_stream(spark, *made, erp.items, **paths)}[name]
+    with pytest.raises(StreamingQueryException):
+        run()
+    got = run()
+    assert stops == [1]
+    if name == "revenue":
+        assert {r.year: r.revenue for r in got.collect() if r.revenue} == {2025: 35.0}
+        return
+    expected = {"manufacturing": history.manufacturing_history, "sales": history.sales_history,
+                "costs": history.average_cost_all_parts}[name](spark, folder)
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
