@@ -41,17 +41,22 @@ def with_job_costing(df: DataFrame) -> DataFrame:
         "unit_cost", unit_cost(total, F.col("quantity")))
 
 
+def history_jobs(keys: DataFrame | None, jobs: DataFrame, as_of: datetime = AS_OF,
+                 years: int = HISTORY_YEARS) -> DataFrame:
+    """Closed and released jobs of the key parts released on or after ``as_of - years``."""
+    cutoff = years_before(as_of, years)
+    return restrict_to_parts(jobs.where((F.col("release_date") >= ts_literal(cutoff))
+                                        & F.col("status").isin(*HISTORY_STATUSES)), keys)
+
+
 def manufacturing_history(keys: DataFrame | None, jobs: DataFrame, job_costs: DataFrame,
                           as_of: datetime = AS_OF, years: int = HISTORY_YEARS) -> DataFrame:
-    """Closed and released jobs of the key parts released on or after ``as_of - years``.
+    """The key parts' history jobs with their costs.
 
     Jobs without a cost row stay, with NULL costs.  The date and status
     filters reach the scan; the key filter is applied before the cost join.
     """
-    cutoff = years_before(as_of, years)
-    picked = jobs.where((F.col("release_date") >= ts_literal(cutoff))
-                        & F.col("status").isin(*HISTORY_STATUSES))
-    picked = restrict_to_parts(picked, keys)
+    picked = history_jobs(keys, jobs, as_of, years)
     return with_job_costing(jobs_with_costs(picked, job_costs)).select(*MANUFACTURING_COLUMNS)
 
 

@@ -47,9 +47,9 @@ def first_lines(rfq: DataFrame, by: tuple[str, ...] = ("part_number",)) -> DataF
                     whole_quantity(F.col("f.quantity")).alias("rfq_qty")))
 
 
-def part_builds(manufacturing: DataFrame) -> DataFrame:
+def part_builds(jobs: DataFrame) -> DataFrame:
     """Per part: number of history jobs, and a map of revision to job count (NULL revisions only in the total)."""
-    per_rev = manufacturing.groupBy("part_number", "revision").agg(F.count(F.lit(1)).alias("n"))
+    per_rev = jobs.groupBy("part_number", "revision").agg(F.count(F.lit(1)).alias("n"))
     entry = F.when(F.col("revision").isNotNull(), F.struct("revision", "n"))
     return per_rev.groupBy("part_number").agg(
         F.sum("n").alias("total_builds"),
@@ -67,12 +67,12 @@ def recent_sales(sales: DataFrame, n: int = RECENT_SALES) -> DataFrame:
     order = Window.partitionBy("part_number").orderBy(
         F.col("order_date").desc(), F.col("so_number").desc(), F.col("line_number").desc())
     qty = F.coalesce(F.col("ordered_qty").try_cast("bigint"), F.lit(0).cast("bigint"))
-    value = F.coalesce(F.col("total_value"), F.lit(0)).cast("double")
     top = (sales.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
            .select("part_number", "rank", F.col("order_date").cast("date").alias("order_date"),
-                   qty.alias("qty"), "so_number", "total_value", value.alias("value")))
-    top = top.withColumn("unit_price", F.when(F.col("qty") > 0,
-                                              round2(F.col("value") / F.col("qty"))).otherwise(0.0))
+                   qty.alias("qty"), "so_number", "total_value"))
+    # Divided as decimals: a double may fall just short of half a cent.
+    price = F.coalesce("total_value", F.lit(0)).cast("decimal(17,5)") / F.col("qty").cast("decimal(20,0)")
+    top = top.withColumn("unit_price", F.when(F.col("qty") > 0, round2(price).cast("double")).otherwise(0.0))
     collected = top.groupBy("part_number").agg(F.sort_array(F.collect_list(
         F.struct("rank", *SALE_FIELDS, F.coalesce(F.col("total_value").cast("double"),
                                                   F.lit(0.0)).alias("total_value")))).alias("s"))
@@ -151,7 +151,7 @@ def _with_defaults(df: DataFrame, as_of: datetime, years: int) -> DataFrame:
     return df.select(cols)
 
 
-def assemble(keys: DataFrame, firsts: DataFrame, manufacturing: DataFrame, sales: DataFrame,
+def assemble(keys: DataFrame, firsts: DataFrame, jobs: DataFrame, sales: DataFrame,
              costs: DataFrame, as_of: datetime = AS_OF, years: int = HISTORY_YEARS,
              n_recent: int = RECENT_SALES, key_columns: tuple[str, ...] = ("part_number",)
              ) -> DataFrame:
@@ -162,7 +162,7 @@ def assemble(keys: DataFrame, firsts: DataFrame, manufacturing: DataFrame, sales
     inputs are per part and are joined on part_number alone.
     """
     joined = (keys.join(firsts, on=list(key_columns), how="left")
-              .join(part_builds(manufacturing), on="part_number", how="left")
+              .join(part_builds(jobs), on="part_number", how="left")
               .join(recent_sales(sales, n_recent), on="part_number", how="left")
               .join(sales_totals(sales, as_of, years), on="part_number", how="left")
               .join(cost_figures(costs), on="part_number", how="left"))

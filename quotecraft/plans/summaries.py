@@ -22,15 +22,15 @@ class PartFacts:
 
     ``every_part`` says that the keys cover nearly all rows: the histories are then not
     filtered by part first, which would shuffle the largest tables to remove little.
-    The facts are joined to the keys either way.
+    The facts are joined to the keys either way.  Builds are counted from the jobs alone,
+    so that jobs and their costs are joined only once, for the averages.
     """
 
     def __init__(self, erp: ErpTables, keys: DataFrame, as_of: datetime = AS_OF,
                  years: int = HISTORY_YEARS, every_part: bool = False):
         self.erp, self.keys, self.as_of, self.years = erp, keys, as_of, years
         wanted = None if every_part else keys
-        self.manufacturing = manufacturing.manufacturing_history(
-            wanted, erp.jobs, erp.job_costs, as_of, years)
+        self.built = manufacturing.history_jobs(wanted, erp.jobs, as_of, years)
         self.sales = sales.sales_history(wanted, erp.headers, erp.lines, erp.releases, as_of, years)
         self.costs = costing.average_cost(wanted, erp.items, erp.jobs, erp.job_costs, as_of, years)
 
@@ -38,7 +38,7 @@ class PartFacts:
               key_columns: tuple[str, ...] = ("part_number",)) -> DataFrame:
         keys = self.keys if keys is None else keys
         firsts = summary.first_lines(self.erp.rfq) if firsts is None else firsts
-        return summary.assemble(keys, firsts, self.manufacturing, self.sales, self.costs,
+        return summary.assemble(keys, firsts, self.built, self.sales, self.costs,
                                 self.as_of, self.years, RECENT_SALES, key_columns)
 
     def summary(self) -> DataFrame:
@@ -124,7 +124,8 @@ def part_summary_text(spark: SparkSession, base: str, out: str | None = None,
 def part_summary_extended(spark: SparkSession, base: str, as_of: datetime = AS_OF,
                           years: int = HISTORY_YEARS) -> DataFrame:
     pf = _rfq_facts(spark, base, as_of, years)
-    return summary.extended_fields(pf.facts(), pf.manufacturing, pf.costs)
+    history = manufacturing.manufacturing_history(pf.keys, pf.erp.jobs, pf.erp.job_costs, as_of, years)
+    return summary.extended_fields(pf.facts(), history, pf.costs)
 
 
 def single_part_summary(spark: SparkSession, base: str, part: str = "7700-00010",

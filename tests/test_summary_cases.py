@@ -69,6 +69,12 @@ def test_fractional_quantity_is_truncated_in_the_summary(spark, folder):
     assert r.recent_so_date == date(2025, 2, 3)
 
 
+def test_half_a_cent_rounds_up_whatever_its_binary_value(spark, folder):
+    write_tables(spark, folder, rfq_lines=[rfq(1, "P")], so_headers=[header("S1")], so_lines=[line("S1", "001", "P", qty=185)],
+                 so_releases=[release("S1", "001", "000", "662049.325")])
+    assert summaries.recent_sales_by_part(spark, folder).first().recent_unit_price == 3578.65  # 3578.645 exactly
+
+
 def test_annual_mean_over_six_buckets(spark, folder):
     write_tables(spark, folder, rfq_lines=[rfq(1, "P")], so_headers=[header("S1", "2024-05-01"),
                                                                      header("S2", "2027-01-01")],
