@@ -1,8 +1,8 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
-Paragraphs are lines, cut further at places that the words themselves choose: where
-the hash of a word pair is the lowest around.  A passage copied into the middle of
-another text is therefore cut in the same places as its original.
+Texts are cut at places that the words themselves choose: where the hash of a word
+pair is the lowest around.  A passage copied into the middle of another text, or
+broken into other lines, is therefore cut in the same places as its original.
 
 Each paragraph gets MinHash values over its five-word shingles, joined in bands of
 two, so that pairs with a Jaccard similarity of 0.8 share a band in 98 of 100 cases.
@@ -34,8 +34,8 @@ _TEXTS = 256
 class PassageSettings:
     """``around`` words on either side decide a cut, so paragraphs have about twice as many words.
 
-    Paragraphs of fewer than ``least_words`` are left out, and so are passages, that is
-    repeated paragraphs in a row, of fewer than ``passage_words``.
+    Paragraphs of fewer than ``least_words`` reach into the next one until they have as many.
+    Passages, that is repeated paragraphs in a row, of fewer than ``passage_words`` are left out.
     """
 
     similarity: float = 0.8
@@ -53,12 +53,10 @@ def _mixed(x: np.ndarray, by: int) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of a text, and the places where lines start."""
-    lines = [line.split() for line in (text or "").lower().encode("utf-8", "replace").splitlines()]
-    words = [w for line in lines for w in line]
-    starts = np.cumsum([0, *(len(line) for line in lines)])[:-1]
-    return np.fromiter(map(crc32, words), np.uint64, len(words)), starts
+def _word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the lower-cased words of a text."""
+    words = (text or "").lower().encode("utf-8", "replace").split()
+    return np.fromiter(map(crc32, words), np.uint64, len(words))
 
 
 def _shingles(words: np.ndarray, n: int) -> np.ndarray:
@@ -68,6 +66,20 @@ def _shingles(words: np.ndarray, n: int) -> np.ndarray:
     return _mixed(out, 0xC2B2AE3D27D4EB4F)
 
 
+def _between(cuts: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Text number, start and length of the pieces between ``cuts`` in texts from ``starts`` to ``ends``.
+
+    A short piece goes on into the words after it, or at a text's end into those before,
+    so that no words are left out unless the whole text is short.
+    """
+    cuts = np.unique(np.concatenate([starts, cuts]))
+    text = np.searchsorted(starts, cuts, side="right") - 1
+    stops = np.minimum(np.maximum(np.append(cuts[1:], ends[-1]), cuts + least), ends[text])
+    cuts = np.where(cuts < ends[text], np.maximum(np.minimum(cuts, stops - least), starts[text]), stops)
+    kept = stops - cuts >= least
+    return text[kept], cuts[kept], (stops - cuts)[kept]
+
+
 def describe(texts: list[str | None], s: PassageSettings) -> tuple[np.ndarray, ...]:
     """The paragraphs of whole texts: text number, start and length in words, id, and band keys (a column each).
 
@@ -75,31 +87,25 @@ def describe(texts: list[str | None], s: PassageSettings) -> tuple[np.ndarray, .
     cut, so that a text's paragraphs don't depend on its neighbours in the array.
     """
     gap = 2 * s.around
-    words, lines, starts, at = [np.zeros(gap, np.uint64)], [np.zeros(0, np.int64)], [], gap
+    words, starts, at = [np.zeros(gap, np.uint64)], [], gap
     for text in texts:
-        found, line_starts = _word_hashes(text)
+        found = _word_hashes(text)
         starts.append(at)
-        lines.append(line_starts + at)
         words += [found, np.zeros(gap, np.uint64)]
         at += len(found) + gap
     starts = np.array(starts, np.int64)
-    ends = np.append(starts[1:] - gap, at - gap) if len(starts) else starts
+    ends = np.append(starts[1:], at) - gap
     words = np.concatenate(words)
 
     pairs = _mixed(words[:-1] * np.uint64(31) + words[1:], s.seed)
-    outside = np.concatenate([[0], np.repeat(ends, gap) + np.tile(np.arange(gap), len(ends)) - 1]) if len(ends) else np.arange(len(pairs))
+    outside = np.repeat(ends, gap + 1) + np.tile(np.arange(gap + 1), len(ends)) - 1
     pairs[outside[outside < len(pairs)]] = 2 ** 64 - 1
     pairs[:gap] = 2 ** 64 - 1
     n = len(pairs) - 2 * s.around
     middle, low = pairs[s.around:s.around + n], np.ones(n, bool)
     for k in range(1, s.around + 1):
         low &= (middle < pairs[s.around - k:][:n]) & (middle <= pairs[s.around + k:][:n])
-    cuts = np.unique(np.concatenate([*lines, ends, np.flatnonzero(low) + s.around]))
-    sizes = np.diff(cuts, append=len(words))
-    text = np.searchsorted(starts, cuts, side="right") - 1
-    kept = (text >= 0) & (sizes >= max(s.least_words, s.shingle))
-    kept[kept] &= cuts[kept] < ends[text[kept]]
-    cuts, sizes, text = cuts[kept], sizes[kept], text[kept]
+    text, cuts, sizes = _between(np.flatnonzero(low) + s.around, starts, ends, max(s.least_words, s.shingle))
     keys = np.zeros((len(cuts), s.bands), np.uint64)
     if not len(cuts):
         return text, cuts, sizes, np.zeros(0, np.int64), keys.astype(np.int32)
@@ -169,8 +175,7 @@ def _similar(texts: DataFrame, found: DataFrame, bands: list[str], s: PassageSet
         for batch in batches:
             rows = []
             for text, places in zip(batch["text"], batch["wanted"], strict=True):
-                words, _ = _word_hashes(text)
-                grams = _shingles(words, s.shingle).view(np.int64)
+                grams = _shingles(_word_hashes(text), s.shingle).view(np.int64)
                 rows += [(p["paragraph"], grams[p["start"]:p["start"] + p["words"] - s.shingle + 1]) for p in places]
             yield pd.DataFrame(rows, columns=["paragraph", "shingles"])
 
@@ -194,9 +199,12 @@ def _similar(texts: DataFrame, found: DataFrame, bands: list[str], s: PassageSet
 def _in_long_runs(repeated: DataFrame, s: PassageSettings) -> DataFrame:
     """Only paragraphs in a row of repeated ones with enough words; marks the first of each passage."""
     by_place = Window.partitionBy("doc_id").orderBy("start", "words")
-    new_run = F.coalesce(F.lag(F.col("start") + F.col("words")).over(by_place) < F.col("start"), F.lit(False))
+    end = F.col("start") + F.col("words")
+    reached = F.max(end).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    new_run = F.coalesce(reached < F.col("start"), F.lit(False))
     runs = repeated.withColumn("new_run", new_run.cast("int")).withColumn("run", F.sum("new_run").over(by_place))
-    long = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy("doc_id", "run"))).where(
+    whole = Window.partitionBy("doc_id", "run")
+    long = runs.withColumn("run_words", F.max(end).over(whole) - F.min("start").over(whole)).where(
         F.col("run_words") >= s.passage_words)
     first = long.groupBy("passage_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     return long.join(first, "passage_id").withColumn("kept", F.struct("doc_id", "start") == F.col("first"))

@@ -101,6 +101,17 @@ def test_passages_inside_other_texts_are_found_and_clean_texts_left_alone(spark)
     assert passages.repeated_paragraphs(documents(spark, [])).count() == 0
 
 
+def test_passages_in_short_lines_are_found(spark):
+    rng = random.Random(9)
+    for length in (6, 10):
+        shared = words(rng, 60).split()
+        lines = "\n".join(" ".join(shared[i:i + length]) for i in range(0, 60, length))
+        texts = [f"{words(rng, 50)}\n{lines}\n{words(rng, 50)}", words(rng, 100), f"{words(rng, 31)}\n{lines}\n{words(rng, 9)}", lines]
+        got = passages.repeated_paragraphs(documents(spark, texts)).collect()
+        covered = [{w for r in got if r.doc_id == i for w in range(r.start, r.start + r.words)} for i in range(4)]
+        assert not covered[1] and all(len(covered[i]) >= 30 for i in (0, 2, 3))
+
+
 def test_similar_paragraphs_are_one_passage(spark):
     rng = random.Random(6)
     line = words(rng, 40).split()
