@@ -1,8 +1,10 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
-Texts are cut at places that the words themselves choose: where the hash of a word
-pair is the lowest around.  A passage copied into the middle of another text, or
-broken into other lines, is therefore cut in the same places as its original.
+Texts are cut in two ways.  Paragraphs are lines, short lines in a row taken together;
+they are long enough to be similar when a word was replaced.  Fragments end at places
+that the words themselves choose: where the hash of a word pair is the lowest around.
+A passage copied into the middle of another text, or broken into other lines, is
+therefore cut into the same fragments as its original.
 
 Each paragraph gets MinHash values over its five-word shingles, joined in bands of
 two, so that pairs with a Jaccard similarity of 0.8 share a band in 98 of 100 cases.
@@ -32,10 +34,11 @@ _TEXTS = 256
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """``around`` words on either side decide a cut, so paragraphs have about twice as many words.
+    """``around`` words on either side decide a cut, so fragments have about twice as many words.
 
-    Paragraphs of fewer than ``least_words`` reach into the next one until they have as many.
-    Passages, that is repeated paragraphs in a row, of fewer than ``passage_words`` are left out.
+    Pieces of fewer than ``least_words`` reach into the next one until they have as many.
+    Lines of fewer than ``passage_words`` make one paragraph with the short lines next to them.
+    Passages, that is repeated pieces in a row, of fewer than ``passage_words`` are left out.
     """
 
     similarity: float = 0.8
@@ -53,10 +56,17 @@ def _mixed(x: np.ndarray, by: int) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the lower-cased words of a text."""
-    words = (text or "").lower().encode("utf-8", "replace").split()
-    return np.fromiter(map(crc32, words), np.uint64, len(words))
+def _word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of a text, and the number of words in each line."""
+    lines = [line.split() for line in (text or "").lower().encode("utf-8", "replace").splitlines()]
+    words = [w for line in lines for w in line]
+    return np.fromiter(map(crc32, words), np.uint64, len(words)), np.fromiter(map(len, lines), np.int64, len(lines))
+
+
+def _paragraph_starts(sizes: np.ndarray, short: int) -> np.ndarray:
+    """Words before each paragraph, which start at blank lines and before and after lines of ``short`` words or more."""
+    long = (sizes >= short) | (sizes == 0)
+    return (np.cumsum(sizes) - sizes)[long | np.append(True, long[:-1])[:len(long)]]
 
 
 def _shingles(words: np.ndarray, n: int) -> np.ndarray:
@@ -81,16 +91,20 @@ def _between(cuts: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int)
 
 
 def describe(texts: list[str | None], s: PassageSettings) -> tuple[np.ndarray, ...]:
-    """The paragraphs of whole texts: text number, start and length in words, id, and band keys (a column each).
+    """The pieces of whole texts: text number, start and length in words, id, and band keys (a column each).
+
+    Paragraphs come first, then fragments.  Ids and keys differ between the two, so that a
+    paragraph isn't grouped with a fragment of itself.
 
     The words of all texts lie in one array, parted by gaps wider than what decides a
-    cut, so that a text's paragraphs don't depend on its neighbours in the array.
+    cut, so that a text's fragments don't depend on its neighbours in the array.
     """
     gap = 2 * s.around
-    words, starts, at = [np.zeros(gap, np.uint64)], [], gap
+    words, lines, starts, at = [np.zeros(gap, np.uint64)], [], [], gap
     for text in texts:
-        found = _word_hashes(text)
+        found, sizes = _word_hashes(text)
         starts.append(at)
+        lines.append(_paragraph_starts(sizes, s.passage_words) + at)
         words += [found, np.zeros(gap, np.uint64)]
         at += len(found) + gap
     starts = np.array(starts, np.int64)
@@ -105,12 +119,15 @@ def describe(texts: list[str | None], s: PassageSettings) -> tuple[np.ndarray, .
     middle, low = pairs[s.around:s.around + n], np.ones(n, bool)
     for k in range(1, s.around + 1):
         low &= (middle < pairs[s.around - k:][:n]) & (middle <= pairs[s.around + k:][:n])
-    text, cuts, sizes = _between(np.flatnonzero(low) + s.around, starts, ends, max(s.least_words, s.shingle))
-    keys = np.zeros((len(cuts), s.bands), np.uint64)
+    least = max(s.least_words, s.shingle)
+    pieces = [_between(x, starts, ends, least) for x in (np.concatenate(lines), np.flatnonzero(low) + s.around)]
+    text, cuts, sizes = (np.concatenate(x) for x in zip(*pieces, strict=True))
+    kind = np.repeat(np.arange(2, dtype=np.uint64), [len(x[0]) for x in pieces])
+    keys = np.tile(kind[:, None], s.bands)
     if not len(cuts):
         return text, cuts, sizes, np.zeros(0, np.int64), keys.astype(np.int32)
 
-    # Shingles lie within a paragraph: [start, start + words - shingle + 1).
+    # Shingles lie within a piece: [start, start + words - shingle + 1).
     grams = _shingles(words, s.shingle)
     edges = np.stack([cuts, cuts + sizes - s.shingle + 1], axis=1).ravel()
     for band in range(s.bands):
@@ -118,16 +135,17 @@ def describe(texts: list[str | None], s: PassageSettings) -> tuple[np.ndarray, .
             # Shingle hashes are well mixed, so a product with an odd number orders them anew.
             factor = np.uint64((0x9E3779B97F4A7C15 * (2 * (s.seed + band * s.rows + row) + 1)) % 2 ** 64)
             keys[:, band] = _mixed(keys[:, band] + np.minimum.reduceat(grams * factor, edges)[::2], 0x165667B19E3779F9)
-    ids = _mixed(np.add.reduceat(_mixed(grams, 77), edges)[::2] + sizes.astype(np.uint64), 0xA0761D6478BD642F)
+    ids = _mixed(np.add.reduceat(_mixed(grams, 77), edges)[::2] + sizes.astype(np.uint64) + (kind << np.uint64(32)), 0xA0761D6478BD642F)
     return text, cuts - starts[text], sizes, ids.view(np.int64), (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def repeated_paragraphs(docs: DataFrame, settings: PassageSettings | None = None) -> DataFrame:
-    """doc_id, start and words (both in words), passage_id and kept for each paragraph of a passage
+    """doc_id, start and words (both in words), passage_id and kept for each piece of a passage
     that two or more documents share.
 
-    ``passage_id`` names the group of equal and similar paragraphs, and ``kept`` its first
-    occurrence by doc_id and place; removing the others leaves each paragraph once.  Null and
+    Pieces are paragraphs and fragments, so the same words can be in two rows.  ``passage_id``
+    names the group of equal and similar pieces, and ``kept`` its first occurrence by doc_id
+    and place; removing the others leaves each passage once.  Null and
     empty texts have no paragraphs, nor have rows without a doc_id.  Repeated rows of one
     document don't make a passage repeat.
     """
@@ -175,7 +193,7 @@ def _similar(texts: DataFrame, found: DataFrame, bands: list[str], s: PassageSet
         for batch in batches:
             rows = []
             for text, places in zip(batch["text"], batch["wanted"], strict=True):
-                grams = _shingles(_word_hashes(text), s.shingle).view(np.int64)
+                grams = _shingles(_word_hashes(text)[0], s.shingle).view(np.int64)
                 rows += [(p["paragraph"], grams[p["start"]:p["start"] + p["words"] - s.shingle + 1]) for p in places]
             yield pd.DataFrame(rows, columns=["paragraph", "shingles"])
 

@@ -122,6 +122,19 @@ def test_similar_paragraphs_are_one_passage(spark):
     assert first == second and len(got) == 2 * len(first)
 
 
+def test_paragraphs_with_a_replaced_word_are_one_passage(spark):
+    rng = random.Random(10)
+    paragraphs = [words(rng, 60).split() for _ in range(8)]
+    changed = [[*p[:30], "replaced", *p[31:]] for p in paragraphs]
+    wrapped = ["\n".join(" ".join(p[i:i + 10]) for i in range(0, 60, 10)) for p in changed]
+    texts = [f"{words(rng, 30)}\n{' '.join(p)}\n{words(rng, 40)}" for p in paragraphs]
+    texts += [f"{words(rng, 25)}\n{' '.join(p)}\n{words(rng, 35)}" for p in changed[:4]]
+    texts += [f"{words(rng, 25)}\n\n{p}\n\n{words(rng, 35)}" for p in wrapped[4:]]
+    got = {(r.doc_id, r.start): r for r in passages.repeated_paragraphs(documents(spark, texts)).collect() if r.words == 60}
+    assert set(got) == {(i, 30) for i in range(8)} | {(i, 25) for i in range(8, 16)}
+    assert all(got[i, 30].passage_id == got[i + 8, 25].passage_id and got[i, 30].kept > got[i + 8, 25].kept for i in range(8))
+
+
 def test_chat_round_trip_with_quoted_control_strings(spark):
     # Made-up turns; some quote the template's own control strings.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "a <\\| b <\\\\| <| c"),
