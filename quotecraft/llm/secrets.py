@@ -1,9 +1,12 @@
 """Secret scanning: candidate strings by pattern, false alarms removed by a random forest.
 
 Candidates are long runs of letters, digits and key characters with at least one
-digit.  Most are numbers, addresses or identifiers.  A random forest trained on
-labelled findings separates them by length, character transitions, coverage by
-dictionary words, the path they stand in and the words next to them.
+digit, and whatever its form or place shows to be a credential: private key blocks,
+web tokens, keys with a provider's prefix, bearer tokens, passwords in URLs and values
+assigned to a password's name.  Most long runs are numbers, addresses or identifiers.
+A random forest trained on labelled findings separates them by length, character
+transitions, coverage by dictionary words, the path they stand in and the words next
+to them.
 
 Everything runs as DataFrame expressions; texts are scanned where they lie.
 """
@@ -19,14 +22,40 @@ from pyspark.sql import functions as F
 
 from quotecraft.llm.tables import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+_KEY_NAME = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+# A whole block, or the lines that follow its head when the end is missing.
+PRIVATE_KEY = (rf"-----BEGIN {_KEY_NAME}(?:(?:(?!-----)[\s\S])*+-----END {_KEY_NAME}"
+               r"|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{32,}+)++)")
+WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]*+\.[\w-]*+(?:\.[\w-]++\.[\w-]++)?"
+PROVIDER_KEY = (r"(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[oprsu]_\w{30,}+|github_pat_\w{20,}+|glpat-[\w-]{20,}+|xox[a-z]-[\w-]{10,}+"
+                r"|xapp-[\w-]{10,}+|[rs]k_(?:live|test)_\w{16,}+|whsec_[\w+/=]{16,}+|sk-(?=[a-zA-Z_-]*+[0-9])[\w-]{20,}+"
+                r"|AIza[\w-]{35}|ya29\.[\w-]{20,}+|npm_\w{36}|pypi-[\w-]{16,}+|hf_[A-Za-z0-9]{30,}+|SG\.[\w-]{16,}+\.[\w-]{16,}+"
+                r"|do[op]_v1_[0-9a-f]{64}|shp(?:at|ca|pa|ss)_[0-9a-fA-F]{32}|AGE-SECRET-KEY-1[0-9A-Z]{58})")
+_ASSIGNED = r"\w{0,12}(?:\\?[\"'])?\s{0,4}(?:=>|:=|[=:])\s{0,4}"
+_PASSWORD = r"(?i:passwd|password|passphrase|passcode|pwd)" + _ASSIGNED
+_CREDENTIAL = r"(?i:api.?key|access.?key|credential|private.?key|secret|token)" + _ASSIGNED
+_BEARER = r"(?i:bearer|authorization[\"']?\s{0,4}[=:]\s{0,4}[\"']?(?:basic|token))\s{1,4}"
+# Quoted values end at their own kind of quote, others at a space, closing signs or the next setting.
+_QUOTED = (r"(?:(?<=\\[\"'])[^\"'\\\r\n]++|(?<=(?<!\\)\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<=(?<!\\)')(?:[^'\\\r\n]|\\.)++(?='))")
+_BARE = r"(?:(?![,;&][\w. -]{1,40}=)(?:[^\s\"'\\,;)}\]]|[\"'\\,;)}\]](?=[^\s\"'\\,;)}\]])))"
+# The short look behind comes first: it spares most places the long one.
+CANDIDATE = "|".join([
+    PRIVATE_KEY,
+    rf"(?<![A-Za-z0-9_-])(?:{WEB_TOKEN}|{PROVIDER_KEY})",
+    rf"(?<=[\"'])(?<=[=:>]\s{{0,4}}\\?[\"'])(?<={_PASSWORD}\\?[\"']){_QUOTED}",
+    rf"(?<=[=:>\s])(?<=[=:>]\s{{0,4}})(?<={_PASSWORD})(?![\"'\\\s=:>]){_BARE}{{4,}}+",
+    rf"(?<=[\"'])(?<=[=:>]\s{{0,4}}\\?[\"'])(?<={_CREDENTIAL}\\?[\"'])(?=[^\s\"']{{12}})(?=[^\s\"'0-9]*+[0-9])[^\s\"'\\]++",
+    rf"(?<=[=:>\s])(?<=[=:>]\s{{0,4}})(?<={_CREDENTIAL})(?![\"'\\\s=:>])(?=[^\s\"'0-9]*+[0-9]){_BARE}{{12,}}+",
+    rf"(?<=\s)(?<=[rRcCnN]\s{{1,4}})(?<={_BEARER})[\w.~+/-]{{8,}}+=*+",
+    r"(?<=:)(?<=://[^\s/:@]{0,99}:)[^\s/\"'<>]+(?=@)",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"])
 # Characters of text kept on either side of a candidate.
 CONTEXT = 48
 # Labelled findings that the forest learns from, chosen by hash.
 MAX_LABELLED = 20_000
 MASK = "[SECRET]"
 FEATURES = ("length", "transitions", "distinct", "digits", "coverage", "hexadecimal", "test_path", "named", "assigned",
-            "quoted", "harmless_name")
+            "quoted", "harmless_name", "known_form")
 
 # Words that identifiers, placeholders and file names are made of.
 DICTIONARY = ("account", "address", "change", "client", "config", "data", "date", "default", "demo", "dummy", "example",
@@ -35,6 +64,10 @@ DICTIONARY = ("account", "address", "change", "client", "config", "data", "date"
               "system", "table", "test", "text", "time", "user", "value", "version", "your")
 SECRET_NAMES = r"(?i)(api.?key|access.?key|auth|bearer|credential|passwd|password|private.?key|pwd|secret|token)"
 HARMLESS_NAMES = r"(?i)(checksum|commit|digest|example|hash|invoice|isbn|md5|order|phone|placeholder|sample|sha\d*|uuid)"
+KNOWN_FORM = f"^(?:{PRIVATE_KEY}|{WEB_TOKEN}|{PROVIDER_KEY})"
+# Stand-ins, and code that fetches a value instead of holding it.
+NO_SECRET = (r"(?i)example|sample|placeholder|changeme|^(?:none|null|nil|true|false|str|string|undefined|required|optional)$"
+             r"|^(?:\$[{(]|\{\{|<|%[(])|^[*x.]+$|^[a-z_][\w.]*[\[(]")
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -46,8 +79,10 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     found = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), F.col(path).alias("path"), "text",
                         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values")).where(F.size("values") > 0)
     around = found.withColumn("gaps", F.split("text", CANDIDATE)).drop("text")
-    return around.select("doc_id", "text_key", "path", "gaps", F.posexplode("values").alias("nth", "value")).select(
-        "doc_id", "text_key", "path", "nth", "value", F.expr(f"right(gaps[nth], {CONTEXT})").alias("before"),
+    # A name with digits can be a candidate itself, and still belongs to what stands before the next one.
+    before = f"right(concat(if(nth > 0, values[greatest(nth - 1, 0)], ''), gaps[nth]), {CONTEXT})"
+    return around.select("doc_id", "text_key", "path", "gaps", "values", F.posexplode("values").alias("nth", "value")).select(
+        "doc_id", "text_key", "path", "nth", "value", F.expr(before).alias("before"),
         F.expr(f"left(gaps[nth + 1], {CONTEXT})").alias("after"))
 
 
@@ -64,18 +99,29 @@ def with_features(findings: DataFrame) -> DataFrame:
         "digits": share("[0-9]"), "coverage": 1 - F.length(words) / length, "hexadecimal": flag(F.col("value"), "^[0-9a-fA-F]+$"),
         "test_path": flag(F.col("path"), r"(?i)(test|example|sample|fixture|mock|doc)"), "named": flag(near, SECRET_NAMES),
         "assigned": flag(F.col("before"), r"[=:]\s*[\"']?$"), "quoted": flag(F.col("before"), r"[\"']$") & flag(F.col("after"), r"^[\"']"),
-        "harmless_name": flag(near, HARMLESS_NAMES)}
+        "harmless_name": flag(near, HARMLESS_NAMES),
+        "known_form": flag(F.col("value"), KNOWN_FORM)}
     return findings.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in values.items()})
 
 
 def label_by_evidence(findings: DataFrame) -> DataFrame:
     """First labels for findings that nobody has reviewed yet.
 
-    A value assigned to a credential's name, with digits and letters mixed, is taken for a
-    secret; all others for false alarms.  Reviewed labels can take their place.
+    Known forms, passwords in URLs, bearer tokens, whatever is assigned to a password's name,
+    and values with digits and letters assigned to another credential's name are taken for
+    secrets; all others for false alarms.  Reviewed labels can take their place.
     """
-    secret = (F.coalesce(F.col("before").rlike(SECRET_NAMES + r"[A-Za-z_]*[\"']?\s*[=:]\s*[\"']?$"), F.lit(False))
-              & F.col("value").rlike("[A-Za-z]") & ~F.lower("value").rlike("example|sample|placeholder|changeme"))
+    before = lambda pattern: F.coalesce(F.col("before").rlike(pattern), F.lit(False))
+    value = F.col("value")
+    word = value.rlike("^[A-Za-z]?[a-z]+$")
+    # "password: must have", "the bearer certificates": a word of a sentence.
+    prose = word & before(r"\s$") & F.coalesce(F.col("after").rlike(r"^[,.]?[ \t]+[A-Za-z]"), F.lit(False))
+    named = before(SECRET_NAMES + r"\w*(?:\\?[\"'])?\s*(?:=>|:=|[=:])\s*(?:\\?[\"'])?$") & value.rlike("[A-Za-z]") & ~prose
+    password = before(_PASSWORD + r"(?:\\?[\"'])?$") & ~prose
+    bearer = before(_BEARER + "$") & (~word | before("(?i)authorization"))
+    in_url = before(r"(?://|^)[^\s/:@]*:$") & F.coalesce(F.col("after").startswith("@"), F.lit(False))
+    secret = F.col("value").rlike(f"^(?:{PRIVATE_KEY}|{WEB_TOKEN})") | in_url | (
+        (value.rlike(KNOWN_FORM) | named | password | bearer) & ~value.rlike(NO_SECRET))
     return findings.withColumn("label", secret.cast("double"))
 
 
@@ -109,11 +155,17 @@ def scan_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | No
     """All candidates of ``docs`` with features, score and verdict.
 
     ``labelled`` holds reviewed findings (value, before, after, path, label); without it the
-    forest starts from ``label_by_evidence``.
+    forest starts from ``label_by_evidence``, and what that calls a secret stays one: a kind that
+    is rare in ``docs`` would teach the forest little.
     """
     findings = stored(with_features(find_candidates(docs, path)), "findings")
-    known = with_features(labelled) if labelled is not None else label_by_evidence(findings)
-    return score_findings(findings, train_forest(known))
+    if labelled is not None:
+        return score_findings(findings, train_forest(with_features(labelled)))
+    known = label_by_evidence(findings)
+    scored = score_findings(known, train_forest(known))
+    evident = F.col("label") > 0
+    return scored.withColumn("score", F.when(evident, F.greatest("score", "label")).otherwise(F.col("score"))).withColumn(
+        "is_secret", evident | F.col("is_secret")).drop("label")
 
 
 def mask_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -171,6 +171,25 @@ def test_secrets_are_masked_and_other_strings_kept(spark):
     assert secrets.scan_secrets(documents(spark, ODD_TEXTS)).count() == 0
 
 
+def test_every_kind_of_secret_is_masked(spark):
+    # Made-up credentials; none was ever in use.
+    rng = random.Random(11)
+    code = lambda n: "".join(rng.choices("ABCDEFGHJKabcdefghjk23456789", k=n))
+    pem = "-----BEGIN RSA PRIVATE KEY-----\n" + "\n".join(code(64) for _ in range(5)) + "\n" + code(20) + "==\n-----END RSA PRIVATE KEY-----"
+    secret = [("see {} here", "AKIA" + "Q7" * 8), ("key {}, old", "ghp_" + code(36)), ("Authorization: Bearer {}\nHost: a", code(9) + "." + code(9)),
+              ("Authorization: Bearer {}", "abcdefghijk"), ("a\n{}\nb", pem), ("cookie {} end", f"eyJ{code(20)}.eyJ{code(30)}.{code(9)}-{code(9)}"),
+              ("postgres://admin:{}@db.local/x", "p!ss:w@rd"), ("redis://:{}@cache", "short"), ('password = "{}"', "correct horse, battery!"),
+              ("DB_PASSWORD={}\nPORT=1", "it's@b&d;one!"), ("Password={};Server=here", "swordfish"), ("db_password_2024: '{}'", "no\"digits"),
+              ('{{"pwd": "{}", "a": 1}}', "tiny"), ('client_secret = "{}"', "a8Q~x.4~bc-d.9f~")]
+    plain = ["password: must have eight letters", "the bearer certificates are old", "see https://host:8080/a@b", "password = read_password(file)",
+             "token type: short", "-----BEGIN PRIVATE KEY----- starts a key", "author: somebody", "part number 123456789012"]
+    # The forest learns from one common kind, as it would from most texts.
+    common = [f'{words(rng, 9)} token = "{code(40)}"' for _ in range(30)] + [f"order {rng.randint(10**15, 10**16)} {words(rng, 5)}" for _ in range(30)]
+    docs = documents(spark, [t.format(v) for t, v in secret] + plain + common)
+    got = {r.doc_id: r.text for r in secrets.mask_secrets(docs, secrets.scan_secrets(docs)).collect()}
+    assert [got[i] for i in range(len(secret) + len(plain))] == [t.format(secrets.MASK) for t, _ in secret] + plain
+
+
 def test_mixing_reaches_the_target_weights(spark):
     sources = ["big"] * 3000 + ["small"] * 600 + [None] * 10
     docs = documents(spark, ["text " * 4] * len(sources), sources).withColumn("rate", F.lit("own"))
