@@ -33,13 +33,13 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin sources towards a flatter mixture, in a shuffled order."""
-    return mix_sources(docs).select(*docs.columns)
+    """Repeat or thin sources towards a flatter mixture, in a shuffled order; ``copy`` numbers the copies."""
+    return mix_sources(docs)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn texts into SentencePiece ids."""
-    return encode_pieces(docs, read_model())
+    """Turn texts into SentencePiece ids, split differently in each copy of a document."""
+    return encode_pieces(docs, read_model(), keys=("doc_id", "copy"))
 
 
 STAGES = [

@@ -76,6 +76,18 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert varied > sum(len(x) for x in plain.encode(texts, texts) if x is not None)
 
 
+def test_each_occurrence_and_copy_draws_its_own_merges(spark):
+    codec = pieces.PieceCodec(pieces.read_model())
+    text = "international " * 400 + words(random.Random(12), 400) + " " + "long" * 30
+    found = [" " + w for w in text.split()]
+    ids, ends = codec.encode_words(found, codec.draws(1, len(found)))
+    assert codec.encode([text], [1])[0].tolist() == ids.tolist()
+    assert len({tuple(x.tolist()) for x in np.split(ids, ends[:400])[:400]}) > 20
+    copies = documents(spark, [text]).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    rows = pieces.encode_pieces(copies, pieces.read_model(), keys=("doc_id", "copy")).collect()
+    assert rows[0].piece_ids != rows[1].piece_ids and all(r.restored for r in rows)
+
+
 def test_merging_together_equals_merging_on_a_heap(monkeypatch):
     codec = pieces.PieceCodec(pieces.read_model(), pieces.PieceSettings(dropout=0.3))
     rng = random.Random(4)
