@@ -7,8 +7,8 @@ finds centres by walking an in-memory graph of them, and searches the lists whos
 centre isn't much farther than the nearest: the ratio decides, so easy queries read
 few lists and hard ones many.
 
-The lists hold every vector.  Long ones are cut into blocks, so that a task holds
-one block and the queries that chose its list.
+The lists hold every vector.  Long ones are cut into blocks, and so are the queries
+that chose a list, so that a task holds one block of each.
 """
 
 from __future__ import annotations
@@ -124,6 +124,27 @@ def nearest_in(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: n
         yield ids[near][order], exact[order]
 
 
+def paired_blocks(asked: DataFrame, lists: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and candidates (vec_id, list, ...) with ``part`` and ``turn``, such that each query meets each
+    candidate of its list under one pair of them, in groups of about ``block`` rows at most."""
+
+    def blocks(rows: DataFrame) -> Column:
+        # At most twice sample / leaf sizes come to the driver, whatever the number of vectors.
+        sizes = dict(rows.groupBy("list").count().collect())
+        return F.array(*[F.lit(-(-sizes.get(i, 1) // block)) for i in range(max(sizes, default=0) + 1)])
+
+    def own(count: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    at = F.col("list")
+    parts, turns = (F.coalesce(F.get(blocks(rows), at), F.lit(1)) for rows in (lists, asked))
+    return (asked.withColumn("turn", own(turns)).withColumn("part", each(parts)),
+            lists.withColumn("part", own(parts)).withColumn("turn", each(turns)))
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 10, settings: SearchSettings | None = None) -> DataFrame:
     """query_id, rank (from 1), vec_id and score (Euclidean distance) of each query's ``k`` nearest found.
 
@@ -169,13 +190,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, settings: SearchSe
 
     schema = f"vec_id long, embedding {dict(points.dtypes)['embedding']}, list int"
     lists = stored(python_ready(points).mapInPandas(assigned(s.border, s.copies), schema), "search")
-    # At most twice sample / leaf sizes come to the driver, whatever the number of vectors.
-    sizes = dict(lists.groupBy("list").count().collect())
-    parts = F.array(*[F.lit(-(-sizes.get(i, 1) // s.block)) for i in range(len(centres))])[F.col("list")]
-    blocks = lists.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-    asked = points.where(is_query).mapInPandas(assigned(reach, len(centres)), schema).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    found = asked.groupBy("list", "part").cogroup(blocks.groupBy("list", "part")).applyInPandas(
+    asked, blocks = paired_blocks(points.where(is_query).mapInPandas(assigned(reach, len(centres)), schema), lists, s.block)
+    pair = ["list", "part", "turn"]
+    found = asked.groupBy(*pair).cogroup(blocks.groupBy(*pair)).applyInPandas(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

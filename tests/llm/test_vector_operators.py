@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotecraft.llm import buckets, vectors
 from quotecraft.llm.components import connected_components
-from quotecraft.llm.neighbours import search
+from quotecraft.llm.neighbours import SearchSettings, paired_blocks, search
 
 UNUSABLE = [None, [0.0] * 16, [float("nan")] + [1.0] * 15, [None] + [1.0] * 15, [float("inf")] + [1.0] * 15]
 
@@ -55,6 +55,18 @@ def test_search_finds_the_nearest(spark):
     assert search(table(spark, x[:3].tolist()), F.lit(True)).count() == 6
 
 
+def test_queries_and_candidates_meet_once_in_bounded_groups(spark):
+    rows = spark.range(600).select(F.col("id").alias("vec_id"), (F.col("id") % 6 == 0).cast("int").alias("list"))
+    asked, lists = paired_blocks(rows.where("vec_id < 400"), rows, 50)
+    pair = ["list", "part", "turn"]
+    assert all(x.groupBy(*pair).count().agg(F.max("count")).first()[0] < 100 for x in (asked, lists))
+    met = asked.join(lists.withColumnRenamed("vec_id", "other"), pair).select("vec_id", "other")
+    assert met.count() == met.distinct().count() == 333 * 500 + 67 * 100
+    x = table(spark, np.random.default_rng(4).normal(size=(600, 8)).tolist())
+    whole, cut = (sorted(search(x, F.lit(True), settings=SearchSettings(block=b)).collect()) for b in (4096, 20))
+    assert whole == cut
+
+
 def test_components_of_paths_stars_and_loops(spark):
     rng = random.Random(3)
     names = rng.sample(range(10_000), 200)
