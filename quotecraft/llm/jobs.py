@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecraft.llm.bytepairs import encode_byte_pairs, read_vocabulary
 from quotecraft.llm.chat import conversation_digests, format_conversations, text_part
+from quotecraft.llm.manifest import merkle_manifest
 from quotecraft.llm.mixing import mix_sources
+from quotecraft.llm.negatives import hard_negatives
 from quotecraft.llm.neighbours import search
 from quotecraft.llm.passages import repeated_paragraphs
 from quotecraft.llm.pieces import encode_pieces, read_model
@@ -92,3 +97,34 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format plain conversations (conv_id, turn, role, text) and read their counts and digests back."""
     return conversation_digests(format_conversations(turns.withColumn("parts", text_part(F.col("text")))))
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle digests and proofs of all documents, checked against a copy in which some texts were changed.
+
+    The changed copy has every fifth text, chosen by id, in lower case; its rows must fail the check
+    unless they had no capital letters.
+    """
+    docs = read_table(spark, base, "documents")
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    checked = merkle_manifest(docs, F.when(_fold(5) == 0, lower).otherwise(F.col("text")))
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def byte_pair_encodings(spark: SparkSession, base: str) -> DataFrame:
+    """Number and digest of each document's byte-pair ids, and the digest of the text decoded from them."""
+    return encode_byte_pairs(read_table(spark, base, "documents").select("doc_id", "text"), read_vocabulary()).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """For every hundredth vector, near ones of its label and, for each, the best of other labels that score clearly less.
+
+    A seventh of the labels, chosen by id, are moved on by one, so that near vectors of other labels exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double"))
+                        .otherwise(F.floor(256 * x.cast("double")).cast("double")))
+    vectors = read_table(spark, base, "embeddings").select("vec_id", label.alias("label"), whole.alias("embedding"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
