@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -93,20 +94,28 @@ def test_trim_keeps_min_n_9_minus_1_jobs(spark, costs):
             assert r.average_cost is None
 
 
-def test_refresh_recomputes_only_changed_parts_and_survives_reruns(spark, data_dir, tmp_path):
-    base = str(data_dir / "sf0.01")
-    store = str(tmp_path / "store")
+def test_refresh_recomputes_only_changed_parts_and_survives_stops(spark, data_dir, tmp_path, monkeypatch):
+    base, store = str(data_dir / "sf0.01"), tmp_path / "store"
+    # Names that would be read as numbers if their types were guessed.
+    names = iter(["1799626880320234e01", "1799626880320234e04", "179962688032112345d", "179962688032212346d", "179962688032312347d"])
+    monkeypatch.setattr(refresh, "_new_run", lambda: next(names))
+    run = lambda erp: refresh.refresh_part_summaries(spark, erp, str(store), buckets=8)
+    rows_in = lambda erp: sorted(summaries.PartFacts(erp, erp.items.select("part_number").distinct()).summary().collect())
     erp = ErpTables(spark, base)
-    first = refresh.refresh_part_summaries(spark, erp, store)
-    assert sorted(first.collect()) == sorted(summaries.all_parts_summary(spark, base).collect())
+    assert sorted(run(erp).collect()) == sorted(summaries.all_parts_summary(spark, base).collect())
+
     costs = read_table(spark, erp.path("job_costs"), "job_costs")
     target = costs.orderBy("job_number").first().job_number
-    changed = costs.withColumn("labor", F.when(F.col("job_number") == target, F.col("labor") + 7)
-                               .otherwise(F.col("labor")))
-    erp2 = ErpTables(spark, base, overrides={"job_costs": changed})
-    second = refresh.refresh_part_summaries(spark, erp2, store)
-    again = refresh.refresh_part_summaries(spark, erp2, store)
-    expected = summaries.PartFacts(erp2, erp2.items.select("part_number").distinct()).summary()
-    assert sorted(second.collect()) == sorted(expected.collect()) == sorted(again.collect())
-    runs = spark.read.parquet(f"{store}/runs").orderBy("run").collect()
-    assert [r.changed_parts for r in runs][1:] == [1, 0]
+    labor = F.when(F.col("job_number") == target, F.col("labor") + 7).otherwise(F.col("labor"))
+    changed = ErpTables(spark, base, overrides={"job_costs": costs.withColumn("labor", labor)})
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(refresh, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped before the commit")))
+        run(changed)
+    assert sorted(run(changed).collect()) == rows_in(changed)
+    assert len(list((store / "data" / "179962688032112345d").glob("bucket=*"))) == 1  # one changed part, one bucket
+
+    gone = erp.items.orderBy("part_number").first().part_number
+    fewer = ErpTables(spark, base, overrides={"job_costs": changed.raw("job_costs"), "item_master": erp.items.where(F.col("part_number") != gone)})
+    assert sorted(run(fewer).collect()) == rows_in(fewer) == sorted(run(fewer).collect())
+    commits = spark.read.parquet(f"{store}/commits").orderBy("run").collect()
+    assert [c.changed_parts for c in commits][1:] == [1, 1, 0]
