@@ -1,4 +1,4 @@
-"""Bill-of-material walks: explosion, costing, where-used, depth and cycles.
+"""Bill-of-material walks: explosion, costing, where-used and depth.
 
 A node is a (part, revision) pair and an edge leads from an assembly to a
 component.  Walks advance one level per step with an equi-join of the
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quotecraft.operators.costing import part_averages
 from quotecraft.operators.keys import restrict_to_parts
 from quotecraft.params import AS_OF, BOM_COST_DAYS, MAX_BOM_DEPTH, days_before
-from quotecraft.session import checkpoint_root
+from quotecraft.session import frozen
 
 EXPLOSION_COLUMNS = ("root_part", "root_revision", "parent_part", "parent_revision",
                      "component_part", "component_revision", "quantity", "bom_level")
@@ -33,12 +33,6 @@ class BomDepthError(RuntimeError):
     """A walk went deeper than the allowed number of levels (a cycle in the structure)."""
 
 
-def _freeze(df: DataFrame) -> DataFrame:
-    """Materialise one level in the checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def bom_edges(bom: DataFrame) -> DataFrame:
     """Distinct edges (exact repeats collapse); quantities kept."""
     return bom.select("parent_part", "parent_revision", "component_part", "component_revision",
@@ -59,14 +53,14 @@ def explode_bom(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH
     Quantities are the edges' own, never multiplied down.  The same edge
     reached at two levels or under two roots appears once per level and root.
     """
-    edges = _freeze(bom_edges(bom).withColumnRenamed("parent_part", "node_part")
+    edges = frozen(bom_edges(bom).withColumnRenamed("parent_part", "node_part")
                     .withColumnRenamed("parent_revision", "node_revision"))
     level0 = roots.select(
         "root_part", "root_revision", F.col("root_part").alias("parent_part"),
         F.col("root_revision").alias("parent_revision"), F.col("root_part").alias("component_part"),
         F.col("root_revision").alias("component_revision"),
         F.lit(1).cast("decimal(17,5)").alias("quantity"), F.lit(0).alias("bom_level"))
-    levels = [_freeze(level0)]
+    levels = [frozen(level0)]
     frontier = levels[0].select("root_part", "root_revision",
                                 F.col("component_part").alias("node_part"),
                                 F.col("component_revision").alias("node_revision"))
@@ -77,7 +71,7 @@ def explode_bom(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH
                         F.col("node_revision").alias("parent_revision"), "component_part",
                         "component_revision", "quantity", F.lit(depth + 1).alias("bom_level"))
                 .distinct())
-        step = _freeze(step)
+        step = frozen(step)
         if step.isEmpty():
             break
         if depth + 1 > max_depth:
@@ -100,7 +94,7 @@ def component_needs(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_D
     Paths that meet in a node are added up level by level, so their number doesn't matter.
     Missing edge quantities count as 0.
     """
-    edges = _freeze(bom_edges(bom).select(
+    edges = frozen(bom_edges(bom).select(
         F.col("parent_part").alias("node_part"), F.col("parent_revision").alias("node_revision"), "component_part",
         "component_revision", F.coalesce("quantity", F.lit(0)).cast("double").alias("per_parent")))
     root, component = ("root_part", "root_revision"), ("component_part", "component_revision")
@@ -108,7 +102,7 @@ def component_needs(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_D
                             F.lit(1.0).alias("needed"))
     levels = []
     while True:
-        step = _freeze(frontier.join(edges, ["node_part", "node_revision"]).groupBy(*root, *component).agg(
+        step = frozen(frontier.join(edges, ["node_part", "node_revision"]).groupBy(*root, *component).agg(
             F.sum(F.col("needed") * F.col("per_parent")).alias("needed")))
         if levels and step.isEmpty():
             break
@@ -142,7 +136,7 @@ def cost_explosion(explosion: DataFrame, items: DataFrame, jobs: DataFrame, job_
     made = made_items(items, facility).select(
         F.col("part_number").alias("component_part"),
         F.col("revision").alias("component_revision"), "standard_cost")
-    kept = _freeze(explosion.join(made, ["component_part", "component_revision"], "inner"))
+    kept = frozen(explosion.join(made, ["component_part", "component_revision"], "inner"))
     parts = kept.select(F.col("component_part").alias("part_number")).distinct()
     averages = part_averages(parts, jobs, job_costs, days_before(as_of, days)).select(
         F.col("part_number").alias("component_part"),
@@ -188,7 +182,7 @@ def _links(bom: DataFrame) -> DataFrame:
 
 def where_used(keys: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
     """Every assembly that uses a key part directly or indirectly, with the shortest distance up."""
-    links = _freeze(_links(bom))
+    links = frozen(_links(bom))
     starts = restrict_to_parts(
         links.select(F.col("component_part").alias("part_number"), "component_revision").distinct(),
         keys)
@@ -196,7 +190,7 @@ def where_used(keys: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH)
                       F.col("component_revision").alias("node_revision"),
                       F.col("parent_part").alias("up_part"),
                       F.col("parent_revision").alias("up_revision"))
-    frontier = _freeze(starts.select("part_number", "component_revision",
+    frontier = frozen(starts.select("part_number", "component_revision",
                                      F.col("part_number").alias("node_part"),
                                      F.col("component_revision").alias("node_revision")))
     found = []
@@ -206,7 +200,7 @@ def where_used(keys: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH)
                 .select("part_number", "component_revision", F.col("up_part").alias("node_part"),
                         F.col("up_revision").alias("node_revision"))
                 .distinct())
-        step = _freeze(step)
+        step = frozen(step)
         if step.isEmpty():
             break
         if depth + 1 > max_depth:
@@ -226,71 +220,3 @@ def where_used(keys: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH)
                          F.col("node_part").alias("assembly_part"),
                          F.col("node_revision").alias("assembly_revision"))
             .agg(F.min("depth").cast("int").alias("min_depth")))
-
-
-def cyclic_core(bom: DataFrame) -> DataFrame:
-    """Links left after repeatedly removing links from a node nothing points to or into a leaf.
-
-    Every link on a cycle survives; in an acyclic structure nothing does, after
-    as many rounds as the structure is deep.
-    """
-    links = _freeze(_links(bom))
-    size = links.count()
-    while size:
-        has_in = links.select(F.col("component_part").alias("parent_part"),
-                              F.col("component_revision").alias("parent_revision")).distinct()
-        has_out = links.select(F.col("parent_part").alias("component_part"),
-                               F.col("parent_revision").alias("component_revision")).distinct()
-        pruned = _freeze(links.join(has_in, ["parent_part", "parent_revision"], "left_semi")
-                         .join(has_out, ["component_part", "component_revision"], "left_semi"))
-        new_size = pruned.count()
-        links = pruned
-        if new_size == size:
-            break
-        size = new_size
-    return links
-
-
-def cycle_nodes(bom: DataFrame) -> DataFrame:
-    """Nodes on a directed cycle, with the length of the shortest cycle through each.
-
-    Searches run breadth-first from every node of the cyclic core at once;
-    a search stops when it returns to its start or runs out of new nodes.
-    """
-    core = cyclic_core(bom)
-    edges = core.select(F.col("parent_part").alias("src_part"),
-                        F.col("parent_revision").alias("src_revision"),
-                        F.col("component_part").alias("dst_part"),
-                        F.col("component_revision").alias("dst_revision"))
-    frontier = _freeze(edges.select(
-        F.col("src_part").alias("start_part"), F.col("src_revision").alias("start_revision"),
-        F.col("dst_part").alias("node_part"), F.col("dst_revision").alias("node_revision")))
-    visited = frontier
-    found = []
-    length = 1
-    while not frontier.isEmpty():
-        closed = (F.col("node_part") == F.col("start_part")) & (
-            F.col("node_revision") == F.col("start_revision"))
-        hits = _freeze(frontier.where(closed).select("start_part", "start_revision")
-                       .withColumn("cycle_length", F.lit(length)))
-        found.append(hits)
-        open_ = frontier.where(~closed).join(hits, ["start_part", "start_revision"], "left_anti")
-        step = (open_.join(edges, (open_.node_part == edges.src_part)
-                           & (open_.node_revision == edges.src_revision))
-                .select("start_part", "start_revision", F.col("dst_part").alias("node_part"),
-                        F.col("dst_revision").alias("node_revision"))
-                .distinct()
-                .join(visited, ["start_part", "start_revision", "node_part", "node_revision"],
-                      "left_anti"))
-        frontier = _freeze(step)
-        visited = _freeze(visited.unionByName(frontier))
-        length += 1
-    result = found[0] if found else None
-    for hits in found[1:]:
-        result = result.unionByName(hits)
-    if result is None:
-        spark = bom.sparkSession
-        return spark.createDataFrame([], "part_number string, revision string, cycle_length int")
-    return result.select(F.col("start_part").alias("part_number"),
-                         F.col("start_revision").alias("revision"),
-                         F.col("cycle_length").cast("int"))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from quotecraft.operators import bom as ops
 from quotecraft.operators import summary
+from quotecraft.operators.allocation import allocate_stock, free_stock
+from quotecraft.operators.cycles import cycle_nodes
 from quotecraft.operators.report import BOM_ORDER
+from quotecraft.operators.rollup import rolled_costs
 from quotecraft.params import AS_OF, BOM_COST_DAYS, MAX_BOM_DEPTH
 from quotecraft.plans.common import inputs, output_folder, rfq_keys
 from quotecraft.sources.erp import ErpTables
@@ -65,18 +68,23 @@ def bom_cost_report(spark: SparkSession, base: str, as_of: datetime = AS_OF, day
     return spark.read.schema(report.schema).parquet(path)
 
 
-def quote_material_needs(spark: SparkSession, base: str, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
-    """Bottom-level components that each request for quote takes, beside what stock has free.
+def _required_components(erp: ErpTables, max_depth: int) -> DataFrame:
+    """Bottom-level components that each request for quote takes.
 
     Structures are walked once per quoted part revision and then multiplied by each quote's quantity.
     """
-    erp = inputs(spark, base)
     quoted = summary.first_lines(erp.rfq, by=("quote_number", "part_number")).where("rfq_qty > 0").select(
         "quote_number", F.col("part_number").alias("root_part"), F.col("current_revision").alias("root_revision"), "rfq_qty")
     needs = ops.component_needs(ops.item_roots(quoted.select("root_part", "root_revision"), erp.items), erp.bom, max_depth)
-    required = quoted.join(needs, ["root_part", "root_revision"]).groupBy(
+    return quoted.join(needs, ["root_part", "root_revision"]).groupBy(
         "quote_number", "component_part", "component_revision").agg(
         F.sum(F.col("rfq_qty") * F.col("needed")).alias("required_qty")).where("required_qty <> 0")
+
+
+def quote_material_needs(spark: SparkSession, base: str, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+    """Bottom-level components that each request for quote takes, beside what stock has free."""
+    erp = inputs(spark, base)
+    required = _required_components(erp, max_depth)
     amount = lambda c: F.coalesce(F.col(c), F.lit(0))
     free = (erp.items.where("facility = 'default'")
             .groupBy(F.col("part_number").alias("component_part"), F.col("revision").alias("component_revision"))
@@ -87,6 +95,18 @@ def quote_material_needs(spark: SparkSession, base: str, max_depth: int = MAX_BO
         F.greatest(F.col("required_qty") - available, F.lit(0.0)).alias("shortage"))
 
 
+def stock_allocation(spark: SparkSession, base: str, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+    """Free stock given to the requests for quote in order of their numbers, and what remains to be made or bought."""
+    erp = inputs(spark, base)
+    return allocate_stock(_required_components(erp, max_depth), free_stock(erp.items))
+
+
+def bom_rolled_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Every assembly's cost as it follows from its components' costs, beside its standard cost."""
+    erp = inputs(spark, base)
+    return rolled_costs(erp.bom, erp.items)
+
+
 def bom_all_assemblies_cost(spark: SparkSession, base: str, as_of: datetime = AS_OF,
                             days: int = BOM_COST_DAYS, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
     erp = inputs(spark, base)
@@ -102,4 +122,4 @@ def bom_where_used(spark: SparkSession, base: str, max_depth: int = MAX_BOM_DEPT
 
 def bom_cycle_check(spark: SparkSession, base: str) -> DataFrame:
     erp = inputs(spark, base)
-    return ops.cycle_nodes(erp.bom)
+    return cycle_nodes(erp.bom)

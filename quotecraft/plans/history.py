@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecraft.operators import costing, manufacturing, matching, sales
+from quotecraft.operators import costing, manufacturing, margins, matching, sales
 from quotecraft.operators.keys import item_part_keys
 from quotecraft.params import AS_OF, HISTORY_YEARS, JOB_ORDER_DAYS
 from quotecraft.plans.common import inputs, output_folder, rfq_keys
@@ -202,3 +202,11 @@ def rfq_part_customers(spark: SparkSession, base: str, as_of: datetime = AS_OF,
         latest.alias("l"),
     ).select("part_number", "customer_number", F.col("l.customer_name").alias("customer_name"),
              "line_count", "total_value", "last_order_date")
+
+
+def margin_at_sale(spark: SparkSession, base: str) -> DataFrame:
+    """Every sales line with the unit cost of the part's latest closed job at the time, and the margin earned."""
+    erp = inputs(spark, base)
+    costed = manufacturing.job_unit_costs(erp.jobs, erp.job_costs).where(
+        "status = 'CLOSED' and unit_cost is not null and release_date is not null")
+    return margins.margin_at_sale(sales.sales_history(None, erp.headers, erp.lines, erp.releases, years=None), costed)

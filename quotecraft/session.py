@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins from
 # runtime sizes (broadcasting only sides measured under the threshold), splits
@@ -55,6 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the checkpoint folder, which cuts its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run's written output."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
