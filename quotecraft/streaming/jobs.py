@@ -39,7 +39,7 @@ from quotecraft.sources.erp import conform
 from quotecraft.schemas import JOB_COSTS, JOBS, RFQ_LINES, SO_HEADERS, SO_LINES, SO_RELEASES
 from quotecraft.sources.sinks import read_if_written
 from quotecraft.streaming.sources import run_until_caught_up, stream_table
-from quotecraft.streaming.upsert import UpsertTable
+from quotecraft.streaming.upsert import SumTable, UpsertTable
 
 
 def _fields(schema: StructType, names: tuple[str, ...]) -> list[StructField]:
@@ -148,24 +148,34 @@ REVENUE_STATE = StructType([StructField("part_number", StringType()),
 
 def annual_revenue_stream(spark: SparkSession, headers_path: str, lines_path: str,
                           releases_path: str, out: str, checkpoint: str, as_of: datetime = AS_OF,
-                          years: int = HISTORY_YEARS,
+                          years: int = HISTORY_YEARS, buckets: int = 32,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep revenue per part and calendar year current for all sold parts.
 
-    A micro-batch stores its lines with their values and then adds up the parts it touched
-    from the stored lines.  Sums are never carried on, so a replay can't count a line twice.
+    A micro-batch stores its lines with their values, and as signed changes what these add to the
+    sums: a line that was already counted is first taken back at its old value.  Old values
+    are read as they were before the batch, and only from the buckets that its lines fall
+    in, so a replay writes the same changes again and counts nothing twice.
     """
     released = _released_lines(spark, headers_path, lines_path, releases_path, None, years_before(as_of, years),
                                max_files_per_trigger)
-    sold = UpsertTable(f"{out}/lines", ("so_number", "line_number"), SOLD_LINE, order=("release_number",))
-    totals = UpsertTable(f"{out}/totals", ("part_number", "year"), REVENUE_STATE)
+    line = ("so_number", "line_number")
+    sold = UpsertTable(f"{out}/lines", line, SOLD_LINE, order=("release_number",), buckets=buckets)
+    totals = SumTable(f"{out}/totals", ("part_number", "year"), REVENUE_STATE)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sold.write_batch(_valued(batch).withColumn("year", F.year("order_date")), batch_id)
-        touched = sold.written(spark, batch_id).select("part_number").distinct()
-        totals.write_batch(restrict_to_parts(sold.read(spark), touched).groupBy("part_number", "year").agg(
-            F.coalesce(F.sum("total_value"), F.lit(0)).cast("decimal(38,5)").alias("revenue"),
-            F.count("*").alias("lines")), batch_id)
+        brought = sold.written(spark, batch_id)
+        # No more numbers than there are buckets.
+        touched = [r["b"] for r in brought.select(sold.bucket().alias("b")).distinct().collect()]
+        before = sold.read(spark, before=batch_id, buckets=touched).join(brought.select(*line), [*line], "left_semi")
+        counted = before.withColumn("sign", F.lit(-1))
+        newest = _newest(before.withColumn("sign", F.lit(0)).unionByName(brought.withColumn("sign", F.lit(1))), line, ("release_number", "sign"))
+        # A line that stays as it was cancels itself out.
+        now = newest.withColumn("sign", F.lit(1))
+        totals.write_batch(counted.unionByName(now).groupBy("part_number", "year").agg(
+            F.sum(F.col("sign") * F.coalesce("total_value", F.lit(0))).cast("decimal(38,5)").alias("revenue"),
+            F.sum("sign").cast("long").alias("lines")), batch_id)
 
     run_until_caught_up(released.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
     return yearly_revenue_view(totals.read(spark), as_of, years)

@@ -188,3 +188,19 @@ def test_streams_recover_from_a_stop_inside_a_batch(spark, folder, monkeypatch,
     expected = {"manufacturing": history.manufacturing_history, "sales": history.sales_history,
                 "costs": history.average_cost_all_parts}[name](spark, folder)
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_later_releases_correct_the_revenue_of_earlier_batches(spark, folder):
+    # The second batch lowers one line, repeats another and brings an older release than is known.
+    releases = [release("S1", "001", "001", 10), release("S1", "002", "000", 5), release("S2", "001", "000", 7), release("S1", "001", "002", 4),
+                release("S1", "002", "000", 5), release("S1", "001", "000", 99), release("S2", "001", "001", None)]
+    write_tables(spark, folder, so_headers=[header("S1", "2025-06-01"), header("S2", "2024-06-01")],
+                 so_lines=[line("S1", "001", "P"), line("S1", "002", "P"), line("S2", "001", "P")], so_releases=releases)
+    _arrive(spark, folder, "so_headers", ["true"])
+    _arrive(spark, folder, "so_lines", ["true"])
+    schema = spark.read.parquet(f"{folder}/so_releases.parquet").schema
+    for rows, expected in ((releases[:3], {2025: 15.0, 2024: 7.0}), (releases[3:6], {2025: 9.0, 2024: 7.0}), (releases[6:], {2025: 9.0})):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in/so_releases")
+        got = streams.annual_revenue_stream(spark, *[f"{folder}/in/{t}" for t in ("so_headers", "so_lines", "so_releases")],
+                                            f"{folder}/out", f"{folder}/ck", buckets=4)
+        assert {r.year: r.revenue for r in got.collect() if r.revenue} == expected
