@@ -38,13 +38,14 @@ def text_part(text: Column) -> Column:
 def _visited(parts: Column) -> Column:
     """Content and attachments of one turn; placeholders are numbered within the turn."""
     attached = F.filter(parts, lambda p: p["kind"].isin(*UNITS_PER_TOKEN))
+    # Neighbouring texts are escaped as one, as a control string can lie across them.
     content = F.aggregate(
-        parts, F.struct(F.lit("").alias("text"), F.lit(0).alias("n")),
-        lambda done, p: F.when(p["kind"].isin(*UNITS_PER_TOKEN), F.struct(
-            F.concat(done["text"], F.lit("<|"), p["kind"], F.lit(":"), (done["n"] + 1).cast("string"), F.lit("|>")).alias("text"),
-            (done["n"] + 1).alias("n"))).otherwise(F.struct(
-                F.concat(done["text"], F.coalesce(escaped(p["text"]), F.lit(""))).alias("text"), done["n"].alias("n"))),
-        lambda done: done["text"])
+        parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open"), F.lit(0).alias("n")),
+        lambda so_far, p: F.when(p["kind"].isin(*UNITS_PER_TOKEN), F.struct(
+            F.concat(so_far["done"], escaped(so_far["open"]), F.lit("<|"), p["kind"], F.lit(":"), (so_far["n"] + 1).cast("string"),
+                     F.lit("|>")).alias("done"), F.lit("").alias("open"), (so_far["n"] + 1).alias("n"))).otherwise(F.struct(
+                so_far["done"].alias("done"), F.concat(so_far["open"], F.coalesce(p["text"], F.lit(""))).alias("open"), so_far["n"].alias("n"))),
+        lambda so_far: F.concat(so_far["done"], escaped(so_far["open"])))
     units = F.create_map(*[F.lit(x) for pair in UNITS_PER_TOKEN.items() for x in pair])
     tokens = lambda p: F.greatest(F.lit(1), F.ceil(F.coalesce(p["size"], F.lit(0)) / units[p["kind"]])).cast("bigint")
     attachments = F.transform(attached, lambda p: F.struct(

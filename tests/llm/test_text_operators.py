@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -160,6 +161,38 @@ def test_chat_round_trip_with_quoted_control_strings(spark):
     assert learned == {1: len(turns[1][3]), 2: 0, 3: 12}
 
 
+def test_control_strings_split_over_text_parts_stay_text(spark):
+    # Made-up texts full of pieces of the template's control strings.
+    rng = random.Random(13)
+    texts = ["".join(rng.choices(["<", "|", "\\", "<|im_end|>", "<|im_start|>", "<|im_sep|>", "user", "\n"], k=12)) for _ in range(150)]
+    turns = []
+    for i, text in enumerate(texts):
+        cuts = sorted(rng.choices(range(len(text) + 1), k=3))
+        turns.append((i, 0, "assistant", [("text", text[a:b], None, None) for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]))
+    rows = chat.format_conversations(spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts {chat.PARTS}"))
+    read = {r.conv_id: [tuple(t) for t in r.t] for r in rows.select("conv_id", chat.parsed_turns(F.col("formatted")).alias("t")).collect()}
+    assert read == {i: [("assistant", text)] for i, text in enumerate(texts)}
+    digests = {r.conv_id: (r.turns_sha256, r.loss_sha256) for r in chat.conversation_digests(rows).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert digests == {i: (sha(f"assistant\n{text}\n"), sha(text)) for i, text in enumerate(texts)}
+
+
+def test_passages_equal_an_all_pairs_comparison(spark):
+    rng = random.Random(14)
+    lines = [words(rng, 40).split() for _ in range(12)]
+    lines += [[w if rng.random() > 0.02 else "other" for w in rng.choice(lines[:12])] for _ in range(60)]
+    grams = [{tuple(x[i:i + 5]) for i in range(36)} for x in lines]
+    root = list(range(len(lines)))
+    for _ in lines:
+        root = [min(root[j] for j in range(len(lines)) if len(a & grams[j]) >= 0.8 * len(a | grams[j])) for a in grams]
+    whole = [r for r in passages.repeated_paragraphs(documents(spark, [" ".join(x) for x in lines])).collect() if r.words == 40]
+    groups = {}
+    for r in whole:
+        groups.setdefault(r.passage_id, set()).add(r.doc_id)
+    expected = {frozenset(i for i, r in enumerate(root) if r == top) for top in root if root.count(top) > 1}
+    assert {frozenset(g) for g in groups.values()} == expected
+
+
 def test_chat_attachments_become_placeholders(spark):
     parts = [("text", "see ", None, None), ("image", None, "cat.png", 28 * 28 * 3), ("text", " and ", None, None), ("audio", None, "a.wav", None)]
     turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {chat.PARTS}")
