@@ -179,10 +179,13 @@ def repeated_paragraphs(docs: DataFrame, settings: PassageSettings | None = None
 
 def _similar(texts: DataFrame, found: DataFrame, bands: list[str], s: PassageSettings) -> DataFrame:
     """Links between different paragraphs that share a band and are similar enough."""
-    keyed = found.select("paragraph", F.posexplode(F.array(*bands)).alias("band", "key"))
-    mixed = keyed.groupBy("band", "key").agg(F.min("paragraph").alias("least"), F.max("paragraph").alias("most"))
-    several = mixed.where("least < most").select("band", "key")
-    members = keyed.join(several, ["band", "key"]).distinct().select("paragraph", F.xxhash64("band", "key").alias("bucket"))
+    keys = F.array(*[F.col(b).cast("long") + (i << 32) for i, b in enumerate(bands)])
+    keyed = found.select("paragraph", F.explode(keys).alias("bucket"))
+    mixed = keyed.groupBy("bucket").agg(F.min("paragraph").alias("least"), F.max("paragraph").alias("most"))
+    # Few bands hold different paragraphs.  Once these are known, all other rows are left out before the next
+    # shuffle, and a paragraph that very many documents hold is reduced to one row by each task.
+    several = stored(mixed.where("least < most").select("bucket"), "paragraphs")
+    members = keyed.join(several, "bucket").distinct()
     cells = stored(shared_buckets(members, "paragraph").select("paragraph", "cell"), "paragraphs")
     # One occurrence of each paragraph gives its shingles.
     wanted = (found.join(cells.select("paragraph").distinct(), "paragraph", "left_semi")

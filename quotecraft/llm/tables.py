@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotecraft.session import ship_package, work_folder
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``<base>/<name>.parquet`` (a file or a folder), by whatever store ``base`` names."""
@@ -16,10 +18,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs only the tasks it was running.
+    executor costs only the tasks it was running.  Nothing reads the shuffles behind them
+    any more, so their files are removed at once.
     """
-    path = f"{work_folder(df.sparkSession, name)}/data"
-    df.write.parquet(path)
+    path, conf = f"{work_folder(df.sparkSession, name)}/data", df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
