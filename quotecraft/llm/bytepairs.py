@@ -28,13 +28,14 @@ from quotecraft.llm.tables import python_ready
 
 # The split that the vocabulary was made with: contractions, letters, numbers, signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words remembered with their ids; beyond that number all are forgotten and merged anew.
+# Words remembered with their ids; beyond that number, those not met again since the last time are forgotten.
 _KNOWN_WORDS = 200_000
 # Words of up to 2 ** _SHORT_BITS bytes are merged together, longer ones alone and not remembered.
 _SHORT_BITS = 6
 # Characters of text handed back together.
 _CHARS = 1 << 20
 _NO_PAIR = 1 << 62
+_NONE = 1 << 30
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -69,7 +70,7 @@ class BytePairCodec:
                 or spec["pre_tokenizer"]["add_prefix_space"] or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
             raise ValueError("not a plain byte-level BPE vocabulary")
         vocab, letters = model["vocab"], byte_letters()
-        self.special = {t["content"]: t["id"] for t in added}
+        self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in added}
         ordered = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, ordered)) + ")") if ordered else None
         self.pattern, self.newer = regex.compile(WORDS), newer_letters()
@@ -78,56 +79,57 @@ class BytePairCodec:
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         # Leaves hold the rank in the high bits, so that the lower of two is the lower rank and then the place further left.
         self.rank = {(vocab[a], vocab[b]): i << 32 for i, (a, b) in enumerate(merges)}
-        self.merged = np.array([vocab[a + b] for a, b in merges])
+        self.merged = np.array([vocab[a + b] for a, b in merges], np.int32)
         byte_of = {c: b for b, c in enumerate(letters)}
-        self.bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items()} | {
-            i: t.encode() for t, i in self.special.items()}
+        self.bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items()} | {t["id"]: t["content"].encode() for t in added}
         keys = np.array([a * len(self.bytes_of) + b for a, b in self.rank])
-        self.pair_order = np.argsort(keys)
+        self.pair_order = np.argsort(keys).astype(np.int32)
         self.pair_keys = keys[self.pair_order]
-        self.known: dict[str, list[int]] = {t: [i] for t, i in self.special.items()}
+        # Ids are kept packed, as they are returned.
+        self.known, self.earlier = dict(self.special), {}
 
-    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each pair in the high bits, or _NO_PAIR."""
-        key = left * len(self.bytes_of) + right
+    def pair_leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Leaves of short words' trees: the pair's rank and then its place, or _NONE."""
+        key = left.astype(np.int64) * len(self.bytes_of) + right
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-        return np.where((self.pair_keys[at] == key) & (left >= 0), self.pair_order[at] << 32, _NO_PAIR)
+        return np.where((self.pair_keys[at] == key) & (left >= 0), (self.pair_order[at] << _SHORT_BITS) + place, _NONE)
 
-    def merge_together(self, words: list[bytes], size: int) -> list[list[int]]:
+    def merge_together(self, words: list[bytes], size: int) -> list[bytes]:
         """The ids of words of at most ``size`` bytes, a power of two: one tree a row, all walked at the same time."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        ids = np.full((len(words), size + 1), -1)
+        ids = np.full((len(words), size + 1), -1, np.int32)
         ids[np.arange(size + 1) < lengths[:, None]] = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
         # Place ``size`` lies beyond both ends of every word.
-        after = np.tile(np.append(np.arange(1, size + 1), size), (len(words), 1))
-        before = np.tile(np.append(size, np.arange(size)), (len(words), 1))
-        tree = np.full((len(words), 2 * size), _NO_PAIR)
-        tree[:, size:] = self.pair_ranks(ids[:, :-1], ids[:, 1:]) + np.arange(size)
+        places = np.arange(size + 1, dtype=np.int32)
+        after = np.tile(np.append(places[1:], places[-1]), (len(words), 1))
+        before = np.tile(np.append(places[-1], places[:-1]), (len(words), 1))
+        tree = np.full((len(words), 2 * size), _NONE, np.int32)
+        tree[:, size:] = self.pair_leaves(ids[:, :-1], ids[:, 1:], places[:-1])
         half = size // 2
         while half:
             tree[:, half:2 * half] = np.minimum(tree[:, 2 * half:4 * half:2], tree[:, 2 * half + 1:4 * half:2])
             half //= 2
-        row = np.flatnonzero(tree[:, 1] < _NO_PAIR)
+        row = np.flatnonzero(tree[:, 1] < _NONE)
         while len(row):
-            at, rank = tree[row, 1] & 0xFFFFFFFF, tree[row, 1] >> 32
+            at, rank = tree[row, 1] & ((1 << _SHORT_BITS) - 1), tree[row, 1] >> _SHORT_BITS
             gone = after[row, at]
             ids[row, at], ids[row, gone] = self.merged[rank], -1
             after[row, at] = after[row, gone]
             before[row, after[row, at]] = at
             left = before[row, at]
             leaf = np.stack([gone, at, np.where(left == size, at, left)])
-            tree[row, size + leaf] = self.pair_ranks(ids[row, leaf], ids[row, after[row, leaf]]) + leaf
+            tree[row, size + leaf] = self.pair_leaves(ids[row, leaf], ids[row, after[row, leaf]], leaf)
             node = (size + leaf) >> 1
             while node[0, 0]:
                 tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
                 node = node >> 1
-            row = row[tree[row, 1] < _NO_PAIR]
+            row = row[tree[row, 1] < _NONE]
         left = ids >= 0
-        ends = np.cumsum(left.sum(axis=1)).tolist()
-        flat = ids[left].tolist()
-        return [flat[i:j] for i, j in pairwise([0, *ends])]
+        ends = (4 * np.cumsum(left.sum(axis=1))).tolist()
+        packed = ids[left].astype("<u4").tobytes()
+        return [packed[i:j] for i, j in pairwise([0, *ends])]
 
-    def merge_long(self, word: bytes) -> list[int]:
+    def merge_long(self, word: bytes) -> bytes:
         """The ids of one word of any length, by the same tree in plain lists."""
         ids, rank, size = self.of_byte[np.frombuffer(word, np.uint8)].tolist(), self.rank, 1 << (len(word) - 1).bit_length()
         tree = [_NO_PAIR] * size + [rank.get(p, _NO_PAIR) + i for i, p in enumerate(pairwise(ids))]
@@ -149,18 +151,18 @@ class BytePairCodec:
                 while i and tree[i] != value:
                     tree[i] = value
                     value, i = min(value, tree[i ^ 1]), i >> 1
-        return [i for i in ids if i >= 0]
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Merge ``words`` and remember their ids."""
         by_size = defaultdict(list)
         for word in words:
-            by_size[max(1, (len(word.encode()) - 1).bit_length())].append(word)
+            content = word.encode()
+            by_size[max(1, (len(content) - 1).bit_length())].append((word, content))
         for bits, some in by_size.items():
-            if bits > _SHORT_BITS:
-                self.known |= {w: self.merge_long(w.encode()) for w in some}
-            else:
-                self.known |= zip(some, self.merge_together([w.encode() for w in some], 1 << bits), strict=True)
+            names, contents = zip(*some, strict=True)
+            ids = map(self.merge_long, contents) if bits > _SHORT_BITS else self.merge_together(contents, 1 << bits)
+            self.known |= zip(names, ids, strict=True)
 
     def words(self, text: str) -> list[str]:
         """``text`` cut into the words that are merged on their own."""
@@ -175,10 +177,12 @@ class BytePairCodec:
             parts = self.special_pattern.split(text) if self.special_pattern else [text]
             cut.append([w for part in parts for w in ([part] if part in self.special else self.words(part))])
         if len(self.known) > _KNOWN_WORDS:
-            self.known = {t: [i] for t, i in self.special.items()}
+            self.earlier, self.known = self.known, dict(self.special)
         fresh = set().union(*cut).difference(self.known)
-        self.learn(fresh)
-        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), "<u4") for words in cut]
+        again = fresh.intersection(self.earlier)
+        self.known |= {w: self.earlier[w] for w in again}
+        self.learn(fresh - again)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
         for word in fresh:
             if len(word) > 1 << _SHORT_BITS:
                 del self.known[word]
