@@ -173,7 +173,7 @@ def best_in_windows(asked: DataFrame, leaves: DataFrame, tree: SplitTree, k: int
     schema = f"vec_id long, label long, point array<double>, list long, windows {_WINDOWS}"
 
     def compare(anchors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        asker, key, size, found, score = [], [], [], [np.zeros(0, np.int64)], [np.zeros(0)]
         block = block.sort_values("vec_id")
         ids, labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
         for i in range(0, len(anchors) if len(block) else 0, 256):
@@ -181,13 +181,21 @@ def best_in_windows(asked: DataFrame, leaves: DataFrame, tree: SplitTree, k: int
             # Whole numbers below 2 ** 53, so sums of products are exact.
             scores = rows_of(some["point"]) @ rows_of(block["point"]).T
             for row, anchor in zip(scores, some.itertuples(), strict=True):
-                fit = np.flatnonzero(((labels == anchor.label) == same) & (ids != anchor.vec_id))
+                low, high = ([w[end] for w in anchor.windows] for end in ("low", "high"))
+                fit = np.flatnonzero((row >= min(low)) & (row <= max(high)))
+                fit = fit[((labels[fit] == anchor.label) == same) & (ids[fit] != anchor.vec_id)]
                 fit = fit[np.argsort(-row[fit], kind="stable")]
-                for w in anchor.windows:
-                    first, last = np.searchsorted(-row[fit], -w["high"]), np.searchsorted(-row[fit], -w["low"], side="right")
-                    at = fit[first:min(last, first + k)]
-                    found.append(pd.DataFrame({"anchor_id": anchor.vec_id, "key": w["key"], "vec_id": ids[at], "score": row[at]}))
-        return pd.concat(found) if found else pd.DataFrame({"anchor_id": [], "key": [], "vec_id": [], "score": []})
+                down = -row[fit]
+                first, last = down.searchsorted(np.negative(high)), down.searchsorted(np.negative(low), side="right")
+                for w, start, end in zip(anchor.windows, first, np.minimum(last, first + k), strict=True):
+                    if start < end:
+                        asker.append(anchor.vec_id)
+                        key.append(w["key"])
+                        size.append(end - start)
+                        found.append(ids[fit[start:end]])
+                        score.append(-down[start:end])
+        return pd.DataFrame({"anchor_id": np.repeat(np.array(asker, np.int64), size), "key": np.repeat(np.array(key, np.int64), size),
+                             "vec_id": np.concatenate(found), "score": np.concatenate(score)})
 
     def searched(anchors: DataFrame) -> DataFrame:
         pair = ["list", "part", "turn"]
