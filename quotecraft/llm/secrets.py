@@ -6,7 +6,7 @@ web tokens, keys with a provider's prefix, bearer tokens, passwords in URLs and
 assigned to a password's name.  Most long runs are numbers, addresses or identifiers.
 A random forest trained on labelled findings separates them by length, character
 transitions, coverage by dictionary words, the path they stand in and the words next
-to them.
+to them.  The dictionary holds the words that the corpus itself repeats.
 
 Everything runs as DataFrame expressions; texts are scanned where they lie.
 """
@@ -17,7 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecraft.llm.tables import stored
@@ -31,7 +31,8 @@ PROVIDER_KEY = (r"(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[oprsu]_\w{30,}+|github_pat_\w{
                 r"|xapp-[\w-]{10,}+|[rs]k_(?:live|test)_\w{16,}+|whsec_[\w+/=]{16,}+|sk-(?=[a-zA-Z_-]*+[0-9])[\w-]{20,}+"
                 r"|AIza[\w-]{35}|ya29\.[\w-]{20,}+|npm_\w{36}|pypi-[\w-]{16,}+|hf_[A-Za-z0-9]{30,}+|SG\.[\w-]{16,}+\.[\w-]{16,}+"
                 r"|do[op]_v1_[0-9a-f]{64}|shp(?:at|ca|pa|ss)_[0-9a-fA-F]{32}|AGE-SECRET-KEY-1[0-9A-Z]{58})")
-_ASSIGNED = r"\w{0,12}(?:\\?[\"'])?\s{0,4}(?:=>|:=|[=:])\s{0,4}"
+# Names go on for up to 255 characters, the most that common languages and file systems allow.
+_ASSIGNED = r"\w{0,255}(?:\\?[\"'])?\s{0,4}(?:=>|:=|[=:])\s{0,4}"
 _PASSWORD = r"(?i:passwd|password|passphrase|passcode|pwd)" + _ASSIGNED
 _CREDENTIAL = r"(?i:api.?key|access.?key|credential|private.?key|secret|token)" + _ASSIGNED
 _BEARER = r"(?i:bearer|authorization[\"']?\s{0,4}[=:]\s{0,4}[\"']?(?:basic|token))\s{1,4}"
@@ -51,17 +52,16 @@ CANDIDATE = "|".join([
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"])
 # Characters of text kept on either side of a candidate.
 CONTEXT = 48
-# Labelled findings that the forest learns from, chosen by hash.
-MAX_LABELLED = 20_000
+# Labelled findings of each kind that the forest learns from, chosen by hash.
+MAX_LABELLED = 2_000
+# Occurrences that make a word part of the dictionary.
+COMMON = 5
 MASK = "[SECRET]"
 FEATURES = ("length", "transitions", "distinct", "digits", "coverage", "hexadecimal", "test_path", "named", "assigned",
-            "quoted", "harmless_name", "known_form")
+            "quoted", "harmless_name", "known_form", "key_or_token", "credential", "password", "bearer", "in_url", "stand_in", "prose")
+# Parts of a value that can be words.
+_WORD = "[A-Z]?[a-z]{3,}|[A-Z]{4,}"
 
-# Words that identifiers, placeholders and file names are made of.
-DICTIONARY = ("account", "address", "change", "client", "config", "data", "date", "default", "demo", "dummy", "example",
-              "file", "group", "image", "index", "item", "large", "local", "main", "model", "name", "number", "order",
-              "page", "part", "password", "path", "product", "report", "sample", "server", "service", "small", "source",
-              "system", "table", "test", "text", "time", "user", "value", "version", "your")
 SECRET_NAMES = r"(?i)(api.?key|access.?key|auth|bearer|credential|passwd|password|private.?key|pwd|secret|token)"
 HARMLESS_NAMES = r"(?i)(checksum|commit|digest|example|hash|invoice|isbn|md5|order|phone|placeholder|sample|sha\d*|uuid)"
 KNOWN_FORM = f"^(?:{PRIVATE_KEY}|{WEB_TOKEN}|{PROVIDER_KEY})"
@@ -86,59 +86,75 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         F.expr(f"left(gaps[nth + 1], {CONTEXT})").alias("after"))
 
 
-def with_features(findings: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The dictionary: ``word`` for each word in the findings' values that ``docs`` hold COMMON times or more."""
+    wanted = findings.select(F.explode(F.regexp_extract_all("value", F.lit(_WORD), F.lit(0))).alias("word")).select(F.lower("word").alias("word"))
+    words = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
+    return stored(words.join(stored(wanted.distinct(), "words"), "word", "left_semi").groupBy("word").count().where(
+        F.col("count") >= COMMON).select("word"), "words")
+
+
+def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``findings`` with the columns FEATURES, all doubles and never null."""
     length = F.length("value")
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / length
-    words = F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     flag = lambda text, pattern: F.coalesce(text.rlike(pattern), F.lit(False))
+    before = lambda pattern: flag(F.col("before"), pattern)
     near = F.regexp_extract("before", r"(\S*\s*\S*)$", 1)
+    word = flag(F.col("value"), "^[A-Za-z]?[a-z]+$")
     values = {
         "length": length, "transitions": share(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "distinct": F.size(F.array_distinct(F.split("value", ""))) / F.least(length, F.lit(64)),
-        "digits": share("[0-9]"), "coverage": 1 - F.length(words) / length, "hexadecimal": flag(F.col("value"), "^[0-9a-fA-F]+$"),
+        "digits": share("[0-9]"), "coverage": F.col("covered") / length, "hexadecimal": flag(F.col("value"), "^[0-9a-fA-F]+$"),
         "test_path": flag(F.col("path"), r"(?i)(test|example|sample|fixture|mock|doc)"), "named": flag(near, SECRET_NAMES),
-        "assigned": flag(F.col("before"), r"[=:]\s*[\"']?$"), "quoted": flag(F.col("before"), r"[\"']$") & flag(F.col("after"), r"^[\"']"),
-        "harmless_name": flag(near, HARMLESS_NAMES),
-        "known_form": flag(F.col("value"), KNOWN_FORM)}
-    return findings.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in values.items()})
+        "assigned": before(r"[=:]\s*[\"']?$"), "quoted": before(r"[\"']$") & flag(F.col("after"), r"^[\"']"),
+        "harmless_name": flag(near, HARMLESS_NAMES), "known_form": flag(F.col("value"), KNOWN_FORM),
+        "key_or_token": flag(F.col("value"), f"^(?:{PRIVATE_KEY}|{WEB_TOKEN})"),
+        "credential": before(SECRET_NAMES + r"\w*(?:\\?[\"'])?\s*(?:=>|:=|[=:])\s*(?:\\?[\"'])?$") & flag(F.col("value"), "[A-Za-z]"),
+        "password": before(_PASSWORD + r"(?:\\?[\"'])?$"), "bearer": before(_BEARER + "$") & (~word | before("(?i)authorization")),
+        "in_url": before(r"(?://|^)[^\s/:@]*:$") & flag(F.col("after"), "^@"), "stand_in": flag(F.col("value"), NO_SECRET),
+        # "password: must have", "the bearer certificates": a word of a sentence.
+        "prose": word & before(r"\s$") & flag(F.col("after"), r"^[,.]?[ \t]+[A-Za-z]")}
+    found = findings.select("value", F.explode(F.regexp_extract_all("value", F.lit(_WORD), F.lit(0))).alias("word")).distinct()
+    covered = found.select("value", F.lower("word").alias("word")).join(dictionary, "word").groupBy("value").agg(
+        F.sum(F.length("word")).alias("covered"))
+    return findings.join(covered, "value", "left").withColumns(
+        {k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in values.items()}).drop("covered")
 
 
 def label_by_evidence(findings: DataFrame) -> DataFrame:
-    """First labels for findings that nobody has reviewed yet.
+    """First labels for findings (with FEATURES) that nobody has reviewed yet, and the ``kind`` of evidence.
 
     Known forms, passwords in URLs, bearer tokens, whatever is assigned to a password's name,
-    and values with digits and letters assigned to another credential's name are taken for
+    and values with letters assigned to another credential's name are taken for
     secrets; all others for false alarms.  Reviewed labels can take their place.
     """
-    before = lambda pattern: F.coalesce(F.col("before").rlike(pattern), F.lit(False))
-    value = F.col("value")
-    word = value.rlike("^[A-Za-z]?[a-z]+$")
-    # "password: must have", "the bearer certificates": a word of a sentence.
-    prose = word & before(r"\s$") & F.coalesce(F.col("after").rlike(r"^[,.]?[ \t]+[A-Za-z]"), F.lit(False))
-    named = before(SECRET_NAMES + r"\w*(?:\\?[\"'])?\s*(?:=>|:=|[=:])\s*(?:\\?[\"'])?$") & value.rlike("[A-Za-z]") & ~prose
-    password = before(_PASSWORD + r"(?:\\?[\"'])?$") & ~prose
-    bearer = before(_BEARER + "$") & (~word | before("(?i)authorization"))
-    in_url = before(r"(?://|^)[^\s/:@]*:$") & F.coalesce(F.col("after").startswith("@"), F.lit(False))
-    secret = F.col("value").rlike(f"^(?:{PRIVATE_KEY}|{WEB_TOKEN})") | in_url | (
-        (value.rlike(KNOWN_FORM) | named | password | bearer) & ~value.rlike(NO_SECRET))
-    return findings.withColumn("label", secret.cast("double"))
+    is_so = lambda name: F.col(name) > 0
+    real = ~is_so("stand_in")
+    kind = (F.when(is_so("key_or_token"), "key or token").when(is_so("in_url"), "url").when(is_so("known_form") & real, "known form")
+            .when(is_so("bearer") & real, "bearer").when(is_so("password") & ~is_so("prose") & real, "password")
+            .when(is_so("credential") & ~is_so("prose") & real, "credential"))
+    harmless = F.when(is_so("prose"), "prose").when(is_so("stand_in"), "stand-in").otherwise("none")
+    return findings.withColumn("label", kind.isNotNull().cast("double")).withColumn("kind", F.coalesce(kind, harmless))
 
 
 def train_forest(labelled: DataFrame, seed: int = 3) -> PipelineModel | float:
-    """A forest from labelled findings with FEATURES and ``label``; null labels are left out.
+    """A forest from labelled findings with FEATURES, ``label`` and ``kind``; null labels are left out.
 
-    With labels of one kind only there is nothing to tell apart: the result is then that
+    Every kind has the same weight, so that rare ones are learned too.  With labels of one
+    sort only there is nothing to tell apart: the result is then that
     label, to be given to every finding (0 without any labels).
     """
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("value", "before"), "label").limit(MAX_LABELLED)
-    sample = stored(sample.select("label", *FEATURES), "findings")
+    by_hash = Window.partitionBy("kind", "label").orderBy(F.xxhash64("value", "before"), "value", "before")
+    sample = labelled.where("label is not null").withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= MAX_LABELLED)
+    sample = stored(sample.select("kind", "label", *FEATURES), "findings")
     least, most = sample.agg(F.min("label"), F.max("label")).first()
     if least == most:
         return float(most or 0.0)
+    weighted = sample.join(sample.groupBy("kind").agg((1000 / F.count("*")).alias("weight")), "kind")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=seed, featureSubsetStrategy="sqrt")
-    return PipelineModel([assembler, forest.fit(assembler.transform(sample))])
+    forest = RandomForestClassifier(numTrees=32, maxDepth=10, seed=seed, featureSubsetStrategy="0.5", bootstrap=False, weightCol="weight")
+    return PipelineModel([assembler, forest.fit(assembler.transform(weighted))])
 
 
 def score_findings(findings: DataFrame, model: PipelineModel | float) -> DataFrame:
@@ -155,17 +171,14 @@ def scan_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | No
     """All candidates of ``docs`` with features, score and verdict.
 
     ``labelled`` holds reviewed findings (value, before, after, path, label); without it the
-    forest starts from ``label_by_evidence``, and what that calls a secret stays one: a kind that
-    is rare in ``docs`` would teach the forest little.
+    forest learns from ``label_by_evidence``.  Either way the forest alone decides.
     """
-    findings = stored(with_features(find_candidates(docs, path)), "findings")
-    if labelled is not None:
-        return score_findings(findings, train_forest(with_features(labelled)))
-    known = label_by_evidence(findings)
-    scored = score_findings(known, train_forest(known))
-    evident = F.col("label") > 0
-    return scored.withColumn("score", F.when(evident, F.greatest("score", "label")).otherwise(F.col("score"))).withColumn(
-        "is_secret", evident | F.col("is_secret")).drop("label")
+    found = stored(find_candidates(docs, path), "findings")
+    reviewed = None if labelled is None else labelled.select("value", "before", "after", "path", "label")
+    dictionary = common_words(docs, found if reviewed is None else found.select("value").unionByName(reviewed.select("value")))
+    findings = stored(with_features(found, dictionary), "findings")
+    known = label_by_evidence(findings) if reviewed is None else with_features(reviewed, dictionary).withColumn("kind", F.col("label").cast("string"))
+    return score_findings(findings, train_forest(known))
 
 
 def mask_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:

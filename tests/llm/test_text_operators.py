@@ -225,7 +225,7 @@ def test_every_kind_of_secret_is_masked(spark):
               ("Authorization: Bearer {}", "abcdefghijk"), ("a\n{}\nb", pem), ("cookie {} end", f"eyJ{code(20)}.eyJ{code(30)}.{code(9)}-{code(9)}"),
               ("postgres://admin:{}@db.local/x", "p!ss:w@rd"), ("redis://:{}@cache", "short"), ('password = "{}"', "correct horse, battery!"),
               ("DB_PASSWORD={}\nPORT=1", "it's@b&d;one!"), ("Password={};Server=here", "swordfish"), ("db_password_2024: '{}'", "no\"digits"),
-              ('{{"pwd": "{}", "a": 1}}', "tiny"), ('client_secret = "{}"', "a8Q~x.4~bc-d.9f~")]
+              ('{{"pwd": "{}", "a": 1}}', "tiny"), ('password_for_production = "{}"', "correct horse, battery"), ('client_secret = "{}"', "a8Q~x.4~bc-d.9f~")]
     plain = ["password: must have eight letters", "the bearer certificates are old", "see https://host:8080/a@b", "password = read_password(file)",
              "token type: short", "-----BEGIN PRIVATE KEY----- starts a key", "author: somebody", "part number 123456789012"]
     # The forest learns from one common kind, as it would from most texts.
@@ -235,6 +235,24 @@ def test_every_kind_of_secret_is_masked(spark):
     assert [got[i] for i in range(len(secret) + len(plain))] == [t.format(secrets.MASK) for t, _ in secret] + plain
 
 
+def test_reviewed_labels_overrule_the_evidence(spark):
+    # Made-up tokens: those of the test fixtures were reviewed and are no secrets.
+    rng = random.Random(15)
+    code = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    docs = documents(spark, [f'token = "{code()}" {words(rng, 5)}' for _ in range(60)], ["fixtures", "web"] * 30)
+    reviewed = secrets.find_candidates(docs).where("doc_id < 40").withColumn("label", (F.col("path") == "web").cast("double"))
+    got = secrets.scan_secrets(docs, labelled=reviewed).collect()
+    assert len(got) == 60 and all(r.is_secret == (r.path == "web") for r in got)
+    assert all(r.is_secret for r in secrets.scan_secrets(docs).collect())
+
+
+def test_dictionary_comes_from_the_corpus(spark):
+    docs = documents(spark, ["the gearbox housing fits"] * 6 + ["gearbox-housing-2024-0001 zzqyk-housing-2024-0001"])
+    found = secrets.find_candidates(docs)
+    covered = {r.value: r.coverage for r in secrets.with_features(found, secrets.common_words(docs, found)).collect()}
+    assert covered == {"gearbox-housing-2024-0001": 14 / 25, "zzqyk-housing-2024-0001": 7 / 23}
+
+
 def test_mixing_reaches_the_target_weights(spark):
     sources = ["big"] * 3000 + ["small"] * 600 + [None] * 10
     docs = documents(spark, ["text " * 4] * len(sources), sources).withColumn("rate", F.lit("own"))
