@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _shortened(text: Column) -> Column:
+def shortened(text: Column) -> Column:
     """``text`` and every text made by leaving out one of its characters."""
     less = F.transform(F.sequence(F.lit(1), F.length(text)),
                        lambda i: F.concat(F.left(text, i - 1), F.substring(text, i + 1, F.length(text))))
@@ -25,6 +25,11 @@ def _swapped(a: Column, b: Column) -> Column:
         F.substring(a, i + 2, F.length(a))) == b)
 
 
+def one_error_apart(a: Column, b: Column) -> Column:
+    """Whether one character inserted, removed or replaced, or two neighbouring ones swapped, make ``a`` into ``b``."""
+    return (F.levenshtein(a, b) == 1) | ((a != b) & (F.length(a) == F.length(b)) & _swapped(a, b))
+
+
 def part_suggestions(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """part_number (of ``unknown``), suggested_part (of ``known``) and edits (0 or 1).
 
@@ -32,10 +37,10 @@ def part_suggestions(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """
     def keyed(parts: DataFrame, name: str, text: str) -> DataFrame:
         plain = parts.select(F.col("part_number").alias(name), F.regexp_replace("part_number", "[^A-Z0-9]", "").alias(text))
-        return plain.where(F.col(text) != "").select(name, text, F.explode(_shortened(F.col(text))).alias("shortened"))
+        return plain.where(F.col(text) != "").select(name, text, F.explode(shortened(F.col(text))).alias("shortened"))
 
     pairs = keyed(unknown, "part_number", "a").join(keyed(known, "suggested_part", "b"), "shortened").select(
         "part_number", "suggested_part", "a", "b").distinct()
     a, b = F.col("a"), F.col("b")
-    edits = F.when(a == b, 0).when(F.levenshtein(a, b) == 1, 1).when((F.length(a) == F.length(b)) & _swapped(a, b), 1)
+    edits = F.when(a == b, 0).when(one_error_apart(a, b), 1)
     return pairs.select("part_number", "suggested_part", edits.alias("edits")).where("edits is not null")
