@@ -88,11 +88,11 @@ def explode_bom(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH
     return result.select(*EXPLOSION_COLUMNS)
 
 
-def component_needs(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
-    """Quantity of each bottom-level component that one piece of each root takes, over all paths.
+def node_needs(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+    """Quantity of each node below each root that one piece of the root takes, over all paths.
 
-    Paths that meet in a node are added up level by level, so their number doesn't matter.
-    Missing edge quantities count as 0.
+    ``is_assembly`` tells nodes that have components themselves.  Paths that meet in a node are added up
+    level by level, so their number doesn't matter.  Missing edge quantities count as 0.
     """
     edges = frozen(bom_edges(bom).select(
         F.col("parent_part").alias("node_part"), F.col("parent_revision").alias("node_revision"), "component_part",
@@ -113,10 +113,15 @@ def component_needs(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_D
     reached = levels[0]
     for level in levels[1:]:
         reached = reached.unionByName(level)
-    assemblies = edges.select(F.col("node_part").alias("component_part"),
-                              F.col("node_revision").alias("component_revision")).distinct()
-    return (reached.join(assemblies, [*component], "left_anti").groupBy(*root, *component)
-            .agg(F.sum("needed").alias("needed")))
+    assemblies = edges.select(F.col("node_part").alias("component_part"), F.col("node_revision").alias("component_revision"),
+                              F.lit(True).alias("is_assembly")).distinct()
+    return (reached.groupBy(*root, *component).agg(F.sum("needed").alias("needed")).join(assemblies, [*component], "left")
+            .withColumn("is_assembly", F.coalesce("is_assembly", F.lit(False))))
+
+
+def component_needs(roots: DataFrame, bom: DataFrame, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+    """Quantity of each bottom-level component that one piece of each root takes, over all paths."""
+    return node_needs(roots, bom, max_depth).where("not is_assembly").drop("is_assembly")
 
 
 def made_items(items: DataFrame, facility: str = "default") -> DataFrame:

@@ -40,3 +40,17 @@ def running_sum(rows: DataFrame, group: list[str], order: list[str], value: str,
     """``rows`` with ``name``: the sum of ``value`` from the group's first row to this one, where nulls count as 0."""
     return _with_earlier(rows, group, order, F.sum(value), F.sum(value), F.sum("handed")).withColumn(
         name, F.coalesce("within", F.lit(0)) + F.coalesce("earlier", F.lit(0))).drop("within", "earlier")
+
+
+def running_sums(rows: DataFrame, group: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """``rows`` with each of ``values``, none of them null, replaced by its sum from the group's first row to this one.
+
+    All sums share one sort.  No group and no row of it may be null.
+    """
+    placed = frozen(rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id()))
+    so_far = Window.partitionBy("range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    handed = placed.groupBy(*group, "range").agg(*[F.sum(v).alias(v) for v in values]).select(
+        *group, "range", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"earlier_{v}") for v in values])
+    return placed.withColumns({v: F.sum(v).over(so_far) for v in values}).join(handed, [*group, "range"]).withColumns(
+        {v: F.col(v) + F.col(f"earlier_{v}") for v in values}).drop("range", *[f"earlier_{v}" for v in values])

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecraft.operators import bom as ops
-from quotecraft.operators import summary
+from quotecraft.operators import routing, summary
 from quotecraft.operators.allocation import allocate_stock, free_stock
 from quotecraft.operators.cycles import cycle_nodes
 from quotecraft.operators.report import BOM_ORDER
 from quotecraft.operators.rollup import rolled_costs
-from quotecraft.params import AS_OF, BOM_COST_DAYS, MAX_BOM_DEPTH
+from quotecraft.params import AS_OF, BOM_COST_DAYS, HISTORY_YEARS, MAX_BOM_DEPTH
 from quotecraft.plans.common import inputs, output_folder, rfq_keys
+from quotecraft.session import frozen
 from quotecraft.sources.erp import ErpTables
 from quotecraft.sources.sinks import write_ordered
 
@@ -68,19 +69,41 @@ def bom_cost_report(spark: SparkSession, base: str, as_of: datetime = AS_OF, day
     return spark.read.schema(report.schema).parquet(path)
 
 
-def _required_components(erp: ErpTables, max_depth: int) -> DataFrame:
-    """Bottom-level components that each request for quote takes.
-
-    Structures are walked once per quoted part revision and then multiplied by each quote's quantity.
-    """
+def _quoted_assemblies(erp: ErpTables) -> DataFrame:
+    """Revision and positive quantity of each part of each request for quote, if the item master has it."""
     quoted = summary.first_lines(erp.rfq, by=("quote_number", "part_number")).where("rfq_qty > 0").select(
         "quote_number", F.col("part_number").alias("root_part"), F.col("current_revision").alias("root_revision"), "rfq_qty")
-    needs = ops.component_needs(ops.item_roots(quoted.select("root_part", "root_revision"), erp.items), erp.bom, max_depth)
+    return quoted.join(ops.item_roots(quoted.select("root_part", "root_revision"), erp.items), ["root_part", "root_revision"], "left_semi")
+
+
+def _per_quote(quoted: DataFrame, needs: DataFrame) -> DataFrame:
+    """What each quote takes of each node: structures are walked once per part revision, then multiplied."""
     return quoted.join(needs, ["root_part", "root_revision"]).groupBy(
         "quote_number", "component_part", "component_revision").agg(
         F.sum(F.col("rfq_qty") * F.col("needed")).alias("required_qty")).where("required_qty <> 0")
 
 
+def _required_components(erp: ErpTables, max_depth: int) -> DataFrame:
+    """Bottom-level components that each request for quote takes."""
+    quoted = _quoted_assemblies(erp)
+    return _per_quote(quoted, ops.component_needs(quoted.select("root_part", "root_revision").distinct(), erp.bom, max_depth))
+
+
+def quote_capacity_needs(spark: SparkSession, base: str, as_of: datetime = AS_OF, years: int = HISTORY_YEARS,
+                         max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+    """Hours that making each request for quote takes at each work center, beside the center's usual monthly hours."""
+    erp = inputs(spark, base)
+    quoted = _quoted_assemblies(erp)
+    roots = frozen(quoted.select("root_part", "root_revision").distinct())
+    itself = roots.select("*", F.col("root_part").alias("component_part"), F.col("root_revision").alias("component_revision"),
+                          F.lit(1.0).alias("needed"))
+    needs = ops.node_needs(roots, erp.bom, max_depth).drop("is_assembly").unionByName(itself)
+    made = ops.made_items(erp.items).select(F.col("part_number").alias("component_part"), F.col("revision").alias("component_revision"))
+    required = _per_quote(quoted, needs.join(made, ["component_part", "component_revision"], "left_semi"))
+    past = routing.past_operations(erp.jobs, erp.operations, as_of, years)
+    return routing.capacity_needs(required.withColumnRenamed("component_part", "part_number"), past, as_of)
+
+
 def quote_material_needs(spark: SparkSession, base: str, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
     """Bottom-level components that each request for quote takes, beside what stock has free."""
     erp = inputs(spark, base)

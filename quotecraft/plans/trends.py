@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecraft.functions.money import COST_PARTS, total_of
-from quotecraft.operators import sales
-from quotecraft.params import AS_OF, HISTORY_YEARS
+from quotecraft.functions.times import ts_literal
+from quotecraft.operators import breaks, sales
+from quotecraft.params import AS_OF, HISTORY_YEARS, years_before
 from quotecraft.plans.common import inputs, output_folder
 from quotecraft.sources.sinks import materialize
 
@@ -67,3 +68,25 @@ def late_job_report(spark: SparkSession, base: str, out: str | None = None) -> D
         F.count("*").alias("closed_jobs"), F.count_if(late).alias("late_jobs"),
         F.avg(F.when(late, F.col("days_late"))).alias("mean_days_late"), F.max("days_late").alias("max_days_late"),
         F.max(F.when(late, F.col("release_date"))).alias("last_late_release")).where("late_jobs > 0")
+
+
+def price_breaks(spark: SparkSession, base: str) -> DataFrame:
+    """When each part's selling price moved to a new lasting level."""
+    erp = inputs(spark, base)
+    return breaks.price_breaks(erp.headers, erp.lines)
+
+
+def quote_win_rates(spark: SparkSession, base: str, as_of: datetime = AS_OF, years: int = HISTORY_YEARS) -> DataFrame:
+    """How many quoted lines were won and at what prices: per part and customer, per part, per customer and overall.
+
+    The column that a row sums over is null.  Rows over several parts have no mean prices.
+    """
+    decided = inputs(spark, base).outcomes.where(
+        F.col("outcome").isin("WON", "LOST") & (F.col("decision_date") >= ts_literal(years_before(as_of, years))))
+    won = F.col("outcome") == "WON"
+    of_a_part = F.grouping("part_number") == 0
+    price = F.col("quoted_price").cast("double")
+    return decided.cube("part_number", "customer_number").agg(
+        F.count("*").alias("decided"), F.count_if(won).alias("won"), (F.count_if(won) / F.count("*")).alias("win_rate"),
+        F.when(of_a_part, F.avg(F.when(won, price))).alias("mean_won_price"),
+        F.when(of_a_part, F.avg(F.when(~won, price))).alias("mean_lost_price"))

@@ -49,6 +49,12 @@ SO_RELEASES = _schema(("so_number", S), ("line_number", S), ("release_number", S
 BOM_EDGES = _schema(("parent_part", S), ("parent_revision", S), ("component_part", S),
                     ("component_revision", S), ("quantity", MONEY))
 
+RFQ_OUTCOMES = _schema(("outcome_id", LongType()), ("quote_number", S), ("part_number", S), ("customer_number", S),
+                       ("quantity", MONEY), ("quoted_price", MONEY), ("outcome", S), ("decision_date", TS))
+
+JOB_OPERATIONS = _schema(("job_number", S), ("operation_number", S), ("work_center", S), ("setup_hours", MONEY),
+                         ("run_hours", MONEY))
+
 ERP_SCHEMAS: dict[str, StructType] = {
     "item_master": ITEM_MASTER,
     "jobs": JOBS,
@@ -59,11 +65,14 @@ ERP_SCHEMAS: dict[str, StructType] = {
     "bom_edges": BOM_EDGES,
 }
 
-ALL_SCHEMAS: dict[str, StructType] = {"rfq_lines": RFQ_LINES, **ERP_SCHEMAS}
+ALL_SCHEMAS: dict[str, StructType] = {"rfq_lines": RFQ_LINES, "rfq_outcomes": RFQ_OUTCOMES,
+                                      "job_operations": JOB_OPERATIONS, **ERP_SCHEMAS}
 
 # Code columns: trailing spaces trimmed and upper-cased at load.
 CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "rfq_lines": ("part_number", "revision"),
+    "rfq_outcomes": ("quote_number", "part_number", "customer_number", "outcome"),
+    "job_operations": ("job_number", "operation_number", "work_center"),
     "item_master": ("part_number", "revision", "purchased"),
     "jobs": ("job_number", "part_number", "revision", "customer_number", "status"),
     "job_costs": ("job_number",),

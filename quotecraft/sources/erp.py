@@ -149,3 +149,11 @@ class ErpTables:
     @property
     def bom(self) -> DataFrame:
         return self.table("bom_edges")
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.table("rfq_outcomes")
+
+    @property
+    def operations(self) -> DataFrame:
+        return self.table("job_operations")
