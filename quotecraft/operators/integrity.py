@@ -24,13 +24,13 @@ def _key_text(columns: tuple[str, ...]) -> F.Column:
 def duplicate_keys(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     """Keys held by two or more rows that are not all identical.
 
-    Rows are compared through the minimum and maximum of the whole row,
-    which a partial aggregate computes without collecting any group.
+    Rows are compared by 64-bit fingerprints, so the shuffle carries a count and two numbers for each
+    key, not rows.  Fingerprints skip nulls; which columns are null is therefore part of them.
     """
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count"),
-                                   F.min(whole).alias("lo"), F.max(whole).alias("hi"))
-    return grouped.where((F.col("row_count") > 1) & ~F.col("lo").eqNullSafe(F.col("hi"))).select(
+    row = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    grouped = df.withColumn("_row", row).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("_row").alias("lo"), F.max("_row").alias("hi"))
+    return grouped.where((F.col("row_count") > 1) & (F.col("lo") != F.col("hi"))).select(
         F.lit("duplicate_key").alias("check"), F.lit(table).alias("table_name"),
         _key_text(key).alias("key_value"), "row_count")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotecraft.functions.times import ts_literal
 from quotecraft.operators.manufacturing import job_unit_costs
 from quotecraft.operators.medians import exact_medians
+from quotecraft.operators.routing import labor_estimates
 from quotecraft.params import AS_OF, years_before
 from quotecraft.plans.common import inputs
 from quotecraft.sources.erp import ErpTables
@@ -59,3 +60,9 @@ def job_cost_anomalies(spark: SparkSession, base: str, factor: float = 3.0, min_
     return costs.join(usual, "part_number").select(
         "job_number", "part_number", "revision", "release_date", "unit_cost", F.col("median").alias("typical_unit_cost"),
         ratio.alias("ratio"), F.col("total").alias("part_jobs"), anomaly.alias("anomaly")).where("anomaly is not null")
+
+
+def labor_cost_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """Labor cost per unit of each part as its routing hours and other parts' costs suggest, beside the actual one."""
+    erp = inputs(spark, base)
+    return labor_estimates(erp.jobs, erp.job_costs, erp.operations)

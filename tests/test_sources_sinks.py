@@ -156,3 +156,10 @@ def test_key_integrity(spark, folder):
            for r in checks.erp_key_integrity(spark, folder).collect()}
     assert got == {("duplicate_key", "jobs", "J1", 2), ("orphan", "job_costs", "J9", 1),
                    ("orphan", "so_lines", "S1|001", 1), ("orphan", "so_releases", "S1|002|000", 1)}
+
+
+def test_rows_that_differ_in_where_a_null_stands_are_duplicates(spark):
+    from quotecraft.operators.integrity import duplicate_keys
+
+    rows = spark.createDataFrame([("A", 1, None), ("A", None, 1), ("B", 1, None), ("B", 1, None), ("C", 2, 2)], "k string, x int, y int")
+    assert [tuple(r) for r in duplicate_keys(rows, "t", ("k",)).collect()] == [("duplicate_key", "t", "A", 2)]
