@@ -36,6 +36,30 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert vectors.vector_groups(table(spark, [])).count() == 0
 
 
+def test_strangers_met_stay_level_and_close_pairs_meet():
+    rng, s = np.random.default_rng(6), vectors.LatticeSettings()
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(rng.normal(size=(2000, 32)))
+    off = rng.normal(size=x.shape)
+    close = 0.9 * x + np.sqrt(1 - 0.81) * unit(off - (off * x).sum(axis=1, keepdims=True) * x)
+    met = {}
+    for n in (5_000, 20_000, 80_000):
+        width = s.width_for(n)
+        tables = vectors.tables_needed(s, width)
+        a, b = (vectors.lattice_cells(v, s, width, tables) for v in (x, close))
+        assert np.mean([bool(np.intersect1d(p, q).size) for p, q in zip(a, b, strict=True)]) > 0.99
+        sizes = np.unique(vectors.lattice_cells(unit(rng.normal(size=(n, 32))), s, width, tables), return_counts=True)[1]
+        met[n] = (sizes * (sizes - 1.0)).sum() / n
+    assert met[80_000] < 1.5 * met[20_000] < 150
+
+
+def test_equal_vectors_link_with_each_other_and_with_others_copies(spark):
+    a, b, c = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = [b, a, a, c, a, b]
+    got = vectors.vector_groups(table(spark, rows).unionByName(table(spark, rows))).distinct().collect()
+    assert sorted(map(tuple, got)) == [(0, 4, 0, True), (1, 4, 0, False), (2, 4, 0, False), (3, 0, 3, True), (4, 4, 0, False), (5, 4, 0, False)]
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1500, 16)).astype(np.float32)
