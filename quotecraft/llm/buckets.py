@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from quotecraft.llm.tables import python_ready
 
 BLOCK = 1024
+# Cells of up to this many rows are compared together, a batch at a time.
+SMALL = 8
 
 
 def shared_buckets(members: DataFrame, member: str, block: int = BLOCK) -> DataFrame:
@@ -50,12 +52,14 @@ def link_labels(close: np.ndarray) -> np.ndarray:
 
 
 def compare_cells(rows: DataFrame, compare: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]],
-                  schema: str) -> DataFrame:
+                  schema: str, linked: Callable[[pd.DataFrame], Callable] | None = None) -> DataFrame:
     """Links found by ``compare`` among the rows of each cell.
 
     Cells are small and many, so a task reads its partition sorted by cell and
     hands over one run of equal cells after another.  ``compare`` gets the rows of a
-    cell and returns the two ends of each link it found.
+    cell and returns the two ends of each link it found.  With ``linked``, the pairs of all small cells
+    in a batch are compared at once: it gets the batch and returns a function of two arrays of positions, which
+    returns the two ends of those pairs that link.
     """
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,8 +75,17 @@ def compare_cells(rows: DataFrame, compare: Callable[[pd.DataFrame], tuple[np.nd
             yield from compared(rest.reset_index(drop=True), np.array([0]), np.array([len(rest)]))
 
     def compared(batch: pd.DataFrame, starts: np.ndarray, ends: np.ndarray) -> Iterator[pd.DataFrame]:
-        several = ends - starts > 1
-        found = [compare(batch.iloc[i:j]) for i, j in zip(starts[several], ends[several], strict=True)]
+        sizes = ends - starts
+        several = sizes > (1 if linked is None else SMALL)
+        found = []
+        if linked is not None and (small := (sizes > 1) & ~several).any():
+            cell = np.repeat(np.flatnonzero(small), sizes[small])
+            at = np.repeat(starts[small], sizes[small]) + np.arange(len(cell)) - np.repeat(np.cumsum(sizes[small]) - sizes[small], sizes[small])
+            pairs_of = linked(batch.iloc[at])
+            for step in range(1, SMALL):
+                one = np.flatnonzero(cell[step:] == cell[:-step])
+                found.append(pairs_of(one, one + step))
+        found += [compare(batch.iloc[i:j]) for i, j in zip(starts[several], ends[several], strict=True)]
         if found:
             yield pd.DataFrame({"a": np.concatenate([f[0] for f in found]),
                                 "b": np.concatenate([f[1] for f in found])})

@@ -172,6 +172,19 @@ def vector_groups(vectors: DataFrame, settings: LatticeSettings | None = None) -
         tied = low != np.arange(len(cell))
         return ids[tied], ids[low[tied]]
 
+    def linked(batch: pd.DataFrame):
+        ids, vectors = batch["vec_id"].to_numpy(), batch["embedding"]
+        lengths = vectors.map(len).to_numpy()
+        unit = np.zeros((len(batch), lengths.max()))
+        for size in np.unique(lengths):
+            unit[lengths == size, :size] = unit_rows(vectors[lengths == size])
+
+        def pairs(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            near = (lengths[i] == lengths[j]) & (np.einsum("ij,ij->i", unit[i], unit[j]) >= s.cosine)
+            return ids[i[near]], ids[j[near]]
+
+        return pairs
+
     def count(cell: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         near, own = close(cell), cell["own"].to_numpy()
         near &= (own[:, None] != own[None, :]) | cell["same"].to_numpy()[:, None]
@@ -180,7 +193,7 @@ def vector_groups(vectors: DataFrame, settings: LatticeSettings | None = None) -
 
     members = python_ready(points.select("vec_id", "embedding")).mapInPandas(cells, "vec_id long, bucket long")
     shared = shared_buckets(members, "vec_id").select("vec_id", "cell").distinct().join(points, "vec_id")
-    roots = stored(connected_components(compare_cells(shared, compare, "a long, b long")), "vectors")
+    roots = stored(connected_components(compare_cells(shared, compare, "a long, b long", linked)), "vectors")
     inside = roots.select(F.col("node").alias("vec_id"), F.col("component").alias("bucket"))
     inside = inside.unionByName(inside.select(F.col("bucket").alias("vec_id"), "bucket").distinct())
     blocks = shared_buckets(inside, "vec_id").join(points, "vec_id")
