@@ -13,6 +13,9 @@ What remains are leaves, which are compared in full: the result is exact.
 A bounded sample places the split points; the ranges come from all vectors, and every
 vector is in a leaf.  Each search looks into the anchor's own leaf first.  What it finds there
 narrows the window, and with it the ring in which other leaves can matter.
+
+Neighbouring leaves lie in one pack.  An anchor goes to a pack once, with the numbers of the leaves
+that it asks there, so what is shuffled grows with packs, not with leaves.
 """
 
 from __future__ import annotations
@@ -37,8 +40,8 @@ class NegativeSettings:
     score is between ``low`` and ``high`` percent of the positive's.
 
     ``leaf`` is the number of vectors aimed at in a leaf, so the tree grows with the table until
-    ``sample``, the most vectors that place split points, gives no more leaves; longer leaves
-    are compared in blocks.
+    ``sample``, the most vectors that place split points, gives no more leaves.  ``pack``
+    leaves are dealt together, and compared in groups of about ``block`` rows.
     """
 
     positives: int = 5
@@ -47,7 +50,8 @@ class NegativeSettings:
     high: int = 90
     splits: int = 8
     leaf: int = 2048
-    block: int = 4096
+    block: int = 16_384
+    pack: int = 32
     sample: int = 65_536
     seed: int = 37
 
@@ -163,27 +167,51 @@ def with_ranges(tree: SplitTree, points: DataFrame) -> SplitTree:
     return tree
 
 
-def best_in_windows(asked: DataFrame, leaves: DataFrame, tree: SplitTree, k: int, same: bool, block: int) -> DataFrame:
+def dealt_to_packs(batches: Iterator[pd.DataFrame], tree: SplitTree, pack: int) -> Iterator[pd.DataFrame]:
+    """Each anchor once for every pack in which it asks leaves besides its own, a few anchors at a time."""
+    for anchors in (b.iloc[i:i + 256].reset_index(drop=True) for b in batches for i in range(0, len(b), 256)):
+        windows = anchors["windows"].explode()
+        at = windows.index.to_numpy()
+        met = np.zeros((len(anchors), max(tree.leaves, 1)), bool)
+        found = tree.reached(rows_of(anchors["point"])[at], np.array([w["low"] for w in windows]), np.array([w["high"] for w in windows]))
+        np.logical_or.at(met, at, found)
+        met[np.arange(len(anchors)), anchors["leaf"]] = False
+        for first in range(0, met.shape[1], pack):
+            part = met[:, first:first + pack]
+            row = np.flatnonzero(part.any(axis=1))
+            if len(row):
+                yield anchors.iloc[row].assign(leaves=[first + np.flatnonzero(part[r]) for r in row], list=first // pack)[
+                    ["vec_id", "label", "point", "leaves", "list", "windows"]]
+
+
+def best_in_windows(asked: DataFrame, leaves: DataFrame, tree: SplitTree, k: int, same: bool, s: NegativeSettings) -> DataFrame:
     """anchor_id, key, vec_id and score of the ``k`` best rows in each window of scores of ``asked``.
 
-    ``asked`` has vec_id, label, point, list (the own leaf) and windows.  Rows of the same label are
+    ``asked`` has vec_id, label, point, leaf (the own one) and windows.  Rows of the same label are
     looked for, or with ``same`` false those of others; ties go to smaller ids.
     """
-    columns = ["vec_id", "label", "point", "list", "windows"]
-    schema = f"vec_id long, label long, point array<double>, list long, windows {_WINDOWS}"
+    columns = ["vec_id", "label", "point", "leaf", "windows"]
+    schema = f"vec_id long, label long, point array<double>, leaves array<int>, list int, windows {_WINDOWS}"
+    pack = F.expr(f"cast(leaf div {s.pack} as int)")
+    packs = leaves.withColumn("list", pack)
 
     def compare(anchors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         asker, key, size, found, score = [], [], [], [np.zeros(0, np.int64)], [np.zeros(0)]
         block = block.sort_values("vec_id")
-        ids, labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
-        for i in range(0, len(anchors) if len(block) else 0, 256):
-            some = anchors.iloc[i:i + 256]
+        # Neighbouring anchors ask much the same leaves.
+        anchors = anchors.iloc[np.argsort([a[0] for a in anchors["leaves"]], kind="stable")]
+        points = rows_of(block["point"]) if len(block) else None
+        for i in range(0, len(anchors) if len(block) else 0, 64):
+            some = anchors.iloc[i:i + 64]
+            held = np.flatnonzero(np.isin(block["leaf"], np.concatenate(some["leaves"].to_list())))
+            ids, labels = (block[c].to_numpy()[held] for c in ("vec_id", "label"))
+            names, leaf = np.unique(block["leaf"].to_numpy()[held], return_inverse=True)
             # Whole numbers below 2 ** 53, so sums of products are exact.
-            scores = rows_of(some["point"]) @ rows_of(block["point"]).T
+            scores = rows_of(some["point"]) @ points[held].T
             for row, anchor in zip(scores, some.itertuples(), strict=True):
                 low, high = ([w[end] for w in anchor.windows] for end in ("low", "high"))
                 fit = np.flatnonzero((row >= min(low)) & (row <= max(high)))
-                fit = fit[((labels[fit] == anchor.label) == same) & (ids[fit] != anchor.vec_id)]
+                fit = fit[((labels[fit] == anchor.label) == same) & (ids[fit] != anchor.vec_id) & np.isin(names, anchor.leaves)[leaf[fit]]]
                 fit = fit[np.argsort(-row[fit], kind="stable")]
                 down = -row[fit]
                 first, last = down.searchsorted(np.negative(high)), down.searchsorted(np.negative(low), side="right")
@@ -199,30 +227,19 @@ def best_in_windows(asked: DataFrame, leaves: DataFrame, tree: SplitTree, k: int
 
     def searched(anchors: DataFrame) -> DataFrame:
         pair = ["list", "part", "turn"]
-        dealt, blocks = paired_blocks(anchors, leaves, block)
+        dealt, blocks = paired_blocks(anchors, packs, s.block)
         return stored(dealt.groupBy(*pair).cogroup(blocks.groupBy(*pair)).applyInPandas(
             compare, "anchor_id long, key long, vec_id long, score double"), "negatives")
 
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.reset_index(drop=True)
-            windows = batch["windows"].explode()
-            at = windows.index.to_numpy()
-            met = np.zeros((len(batch), max(tree.leaves, 1)), bool)
-            found = tree.reached(rows_of(batch["point"])[at], np.array([w["low"] for w in windows]), np.array([w["high"] for w in windows]))
-            np.logical_or.at(met, at, found)
-            met[np.arange(len(batch)), batch["list"]] = False
-            row, leaf = np.nonzero(met)
-            yield batch.iloc[row].assign(list=leaf)
-
     asked = stored(asked.select(columns), "anchors")
-    own = searched(asked)
+    own = searched(asked.select("vec_id", "label", "point", F.array("leaf").alias("leaves"), pack.alias("list"), "windows"))
     full = own.groupBy(F.col("anchor_id").alias("vec_id"), "key").agg(F.count("*").alias("n"), F.min("score").alias("worst")).where(f"n >= {k}")
     narrowed = (asked.select(*columns[:-1], F.explode("windows").alias("w")).withColumn("key", F.col("w.key"))
                 .join(full, ["vec_id", "key"], "left").groupBy("vec_id").agg(
                     *[F.first(c).alias(c) for c in columns[1:-1]],
                     F.collect_list(F.struct("key", F.greatest("w.low", "worst").alias("low"), "w.high")).alias("windows")))
-    found = own.unionByName(searched(python_ready(narrowed).select(columns).mapInPandas(others, schema)))
+    found = own.unionByName(searched(python_ready(narrowed).select(columns).mapInPandas(
+        lambda batches: dealt_to_packs(batches, tree, s.pack), schema)))
     order = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -255,18 +272,18 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, settings: NegativeSett
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(list=tree.leaf_of(tree.lifted(rows_of(batch["point"]))))
+            yield batch.assign(leaf=tree.leaf_of(tree.lifted(rows_of(batch["point"]))))
 
-    leaves = stored(points.mapInPandas(placed, "vec_id long, label long, point array<double>, anchor boolean, list long"), "leaves")
+    leaves = stored(points.mapInPandas(placed, "vec_id long, label long, point array<double>, anchor boolean, leaf int"), "leaves")
     anchors, leaves = leaves.where("anchor").drop("anchor"), leaves.drop("anchor")
     windows = lambda key, low, high: F.array(F.struct(key.alias("key"), low.alias("low"), high.alias("high"))).cast(_WINDOWS)
     everything = windows(F.lit(0), F.lit(float("-inf")), F.lit(float("inf")))
-    positives = stored(best_in_windows(anchors.withColumn("windows", everything), leaves, tree, s.positives, True, s.block).select(
+    positives = stored(best_in_windows(anchors.withColumn("windows", everything), leaves, tree, s.positives, True, s).select(
         "anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").cast("long").alias("positive_score")), "positives")
     # Scores are whole, so the window's ends are rounded inwards; below 0 it is empty.
     share = positives.where("positive_score >= 0").groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct(
         F.col("positive_id").alias("key"), F.expr(f"cast(({s.low} * positive_score + 99) div 100 as double)").alias("low"),
         F.expr(f"cast({s.high} * positive_score div 100 as double)").alias("high"))).alias("windows"))
-    negatives = best_in_windows(anchors.join(share, "vec_id"), leaves, tree, s.negatives, False, s.block)
+    negatives = best_in_windows(anchors.join(share, "vec_id"), leaves, tree, s.negatives, False, s)
     return negatives.withColumnsRenamed({"key": "positive_id", "vec_id": "negative_id"}).join(positives, ["anchor_id", "positive_id"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", F.col("score").cast("long").alias("negative_score"))

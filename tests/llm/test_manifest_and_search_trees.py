@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -135,3 +136,19 @@ def test_ranges_leave_out_leaves_but_no_match():
     for i in range(50):
         assert met[i, leaf[(scores[i] >= high[i] * 0.98) & (scores[i] <= high[i])]].all()
     assert met.mean() < 0.5
+
+
+def test_anchors_go_to_packs_of_leaves_a_few_at_a_time():
+    x = np.random.default_rng(6).normal(0, 100, (2000, 8))
+    tree = negatives.planted_tree(x, (x * x).sum(axis=1).max(), 16, negatives.NegativeSettings())
+    tree.nearest = [np.zeros((len(p), len(p))) for p in tree.points]
+    tree.farthest = [n + np.inf for n in tree.nearest]
+    own = tree.leaf_of(tree.lifted(x))
+    everything = [{"key": 0, "low": -np.inf, "high": np.inf}]
+    anchors = pd.DataFrame({"vec_id": range(2000), "label": 0, "point": list(x), "leaf": own, "windows": [everything] * 2000})
+    dealt = list(negatives.dealt_to_packs(iter([anchors]), tree, 32))
+    assert tree.leaves > 100 and max(map(len, dealt)) <= 256
+    rows = pd.concat(dealt)
+    assert len(rows) == len(rows[["vec_id", "list"]].drop_duplicates()) == 2000 * -(-tree.leaves // 32)
+    asked = rows.explode("leaves").groupby("vec_id")["leaves"].agg(list)
+    assert all(sorted([*leaves, own[i]]) == list(range(tree.leaves)) for i, leaves in asked.items())
