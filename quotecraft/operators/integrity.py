@@ -24,11 +24,13 @@ def _key_text(columns: tuple[str, ...]) -> F.Column:
 def duplicate_keys(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     """Keys held by two or more rows that are not all identical.
 
-    Rows are compared by 64-bit fingerprints, so the shuffle carries a count and two numbers for each
-    key, not rows.  Fingerprints skip nulls; which columns are null is therefore part of them.
+    Rows are compared by 64-bit fingerprints, so the shuffle carries a key and a number for each row, not
+    its columns.  Fingerprints skip nulls; which columns are null is therefore part of them.
+    Nearly every key is new, so rows are dealt by key before they are counted: counting within
+    each file first would hold all its keys in memory and save nothing.
     """
     row = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
-    grouped = df.withColumn("_row", row).groupBy(*key).agg(
+    grouped = df.select(*key, row.alias("_row")).repartition(*key).groupBy(*key).agg(
         F.count(F.lit(1)).alias("row_count"), F.min("_row").alias("lo"), F.max("_row").alias("hi"))
     return grouped.where((F.col("row_count") > 1) & (F.col("lo") != F.col("hi"))).select(
         F.lit("duplicate_key").alias("check"), F.lit(table).alias("table_name"),
@@ -38,8 +40,8 @@ def duplicate_keys(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame
 def orphan_keys(child: DataFrame, parent: DataFrame, table: str, key: tuple[str, ...],
                 link: tuple[str, ...]) -> DataFrame:
     """Keys of ``child`` whose ``link`` columns match no row of ``parent``."""
-    counted = child.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count"))
-    orphans = counted.join(parent.select(*link).distinct(), list(link), "left_anti")
+    orphans = child.select(*key).repartition(*link).join(parent.select(*link), list(link), "left_anti").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("row_count"))
     return orphans.select(F.lit("orphan").alias("check"), F.lit(table).alias("table_name"),
                           _key_text(key).alias("key_value"), "row_count")
 

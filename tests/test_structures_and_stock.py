@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from quotecraft.operators import integrity
 from quotecraft.operators.allocation import allocate_stock
 from quotecraft.operators.ranges import latest_so_far, running_sum
 from quotecraft.plans import bom, history
@@ -128,3 +129,13 @@ def test_allocation_adds_up_to_the_material_needs(spark, folder):
     got = sorted((r.quote_number, r.component_part, r.facility or "", r.allocated_qty) for r in bom.stock_allocation(spark, folder).collect())
     assert got == [("Q1", "B", "", 7.0), ("Q1", "B", "default", 1.0), ("Q1", "C", "default", 4.0),
                    ("Q2", "B", "", 6.0), ("Q2", "C", "", 2.0), ("Q2", "C", "default", 1.0)]
+
+
+def test_keys_are_dealt_before_they_are_counted(spark, capsys):
+    rows = spark.range(100).selectExpr("cast(id as string) as job_number", "id as quantity")
+    for checked in (integrity.duplicate_keys(rows, "jobs", ("job_number",)),
+                    integrity.orphan_keys(rows, rows, "jobs", ("job_number",), ("job_number",))):
+        checked.explain()
+        plan = capsys.readouterr().out
+        # Plans read from the top down, so what runs before a shuffle stands below it.
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
