@@ -1,9 +1,9 @@
 """Continuous versions of the history jobs, fed by arriving extract files.
 
 Extracts arrive as files in one folder per table and are read as streams
-with declared schemas.  Stream-stream joins match a job with its cost row, or an
-order line with its header and releases, whichever arrives first; what waits for a
-partner lies in Spark's state store.  Results are upserted into keyed change-log tables
-from ``foreachBatch``; each micro-batch writes only its own folder, so a
-replayed batch after a restart overwrites itself and nothing is duplicated.
+with declared schemas.  Arrived rows are stored, and each micro-batch joins its own
+to them: a job meets its cost row, or an order line its header and releases, whichever
+arrives first.  Results are upserted into keyed change-log tables from ``foreachBatch``;
+each micro-batch writes only its own folders, so a replayed batch after a restart
+overwrites itself and nothing is duplicated.
 """

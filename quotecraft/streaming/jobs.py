@@ -38,6 +38,7 @@ from quotecraft.params import AS_OF, HISTORY_YEARS, KEEP_RANKS, RECENT_JOBS, yea
 from quotecraft.sources.erp import conform
 from quotecraft.schemas import JOB_COSTS, JOBS, RFQ_LINES, SO_HEADERS, SO_LINES, SO_RELEASES
 from quotecraft.sources.sinks import read_if_written
+from quotecraft.streaming.arrivals import Arrivals
 from quotecraft.streaming.sources import run_until_caught_up, stream_table
 from quotecraft.streaming.upsert import SumTable, UpsertTable
 
@@ -68,18 +69,19 @@ def manufacturing_history_stream(spark: SparkSession, jobs_path: str, costs_path
     """
     cutoff = years_before(as_of, years)
     jobs = stream_table(spark, jobs_path, "jobs", max_files_per_trigger=max_files_per_trigger)
-    jobs = _arriving(restrict_to_parts(jobs.where((F.col("release_date") >= ts_literal(cutoff))
-                                                  & F.col("status").isin(*HISTORY_STATUSES)), keys), "job_arrived")
-    costs = _arriving(stream_table(spark, costs_path, "job_costs", max_files_per_trigger=max_files_per_trigger),
-                      "cost_arrived")
-    changes = jobs.unionByName(jobs.join(costs, "job_number"), allowMissingColumns=True)
+    jobs = restrict_to_parts(jobs.where((F.col("release_date") >= ts_literal(cutoff))
+                                        & F.col("status").isin(*HISTORY_STATUSES)), keys)
+    costs = stream_table(spark, costs_path, "job_costs", max_files_per_trigger=max_files_per_trigger)
+    arrivals = Arrivals(f"{out}/arrivals", jobs=jobs, costs=costs)
     table = UpsertTable(out, ("job_number",), manufacturing_schema())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = _newest(batch, ("job_number",), ("job_arrived", "cost_arrived"))
+        arrivals.store(batch, batch_id)
+        changes = arrivals.brought(spark, "jobs", batch_id).unionByName(arrivals.matches(spark, batch_id), allowMissingColumns=True)
+        rows = _newest(changes, ("job_number",), ("jobs_arrived", "costs_arrived"))
         table.write_batch(with_job_costing(rows).select(*MANUFACTURING_COLUMNS), batch_id)
 
-    run_until_caught_up(changes.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
+    run_until_caught_up(arrivals.stream.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
     return table.read(spark)
 
 
@@ -222,9 +224,8 @@ def average_cost_stream(spark: SparkSession, jobs_path: str, costs_path: str, it
     jobs = jobs.where((F.col("status") == "CLOSED") & (F.col("quantity") != 0)
                       & (F.col("release_date") > ts_literal(cutoff)))
     costs = stream_table(spark, costs_path, "job_costs", max_files_per_trigger=max_files_per_trigger)
-    costed = jobs.join(costs, "job_number").select(
-        "part_number", "release_date", "job_number", "revision",
-        unit_cost(total_of(COST_PARTS), F.col("quantity")).alias("unit_cost"))
+    arrivals = Arrivals(f"{out}/arrivals", costs=costs.select("job_number", total_of(COST_PARTS).alias("total")),
+                        jobs=jobs.select("job_number", "part_number", "revision", "release_date", "quantity"))
     recent_table = UpsertTable(f"{out}/recent_jobs", ("part_number",), RECENT_SCHEMA)
     averages = UpsertTable(f"{out}/averages", ("part_number", "revision"), AVERAGE_SCHEMA)
 
@@ -232,22 +233,27 @@ def average_cost_stream(spark: SparkSession, jobs_path: str, costs_path: str, it
         return lists.select("part_number", F.explode("jobs").alias("j")).select("part_number", "j.*")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        arrivals.store(batch, batch_id)
+        costed = arrivals.matches(spark, batch_id).select(
+            "part_number", "release_date", "job_number", "revision",
+            unit_cost(F.col("total"), F.col("quantity")).alias("unit_cost")).persist()
         try:
             held = listed(restrict_to_parts(recent_table.read(spark, before=batch_id),
-                                            batch.select("part_number").distinct()))
-            pool = batch.unionByName(held).distinct()
+                                            costed.select("part_number").distinct()))
+            pool = costed.unionByName(held)
             by_recency = Window.partitionBy("part_number").orderBy(F.desc("release_date"), F.desc("job_number"))
-            latest = pool.withColumn("r", F.row_number().over(by_recency)).where(F.col("r") <= recent)
+            # Repeated rows share a dense rank, so they are dropped from the few rows that are left.
+            near = pool.withColumn("r", F.dense_rank().over(by_recency)).where(F.col("r") <= recent).drop("r").distinct()
+            latest = near.withColumn("r", F.row_number().over(by_recency)).where(F.col("r") <= recent)
             recent_table.write_batch(latest.groupBy("part_number").agg(F.collect_list(
                 F.struct("release_date", "job_number", "revision", "unit_cost")).alias("jobs")), batch_id)
             stats = trimmed_averages(rank_recent_jobs(listed(recent_table.written(spark, batch_id)), recent, keep))
             revisions = pool.select("part_number", "revision").where(F.col("revision").isNotNull()).distinct()
             averages.write_batch(revisions.join(stats, ["part_number", "revision"], "left"), batch_id)
         finally:
-            batch.unpersist()
+            costed.unpersist()
 
-    run_until_caught_up(costed.writeStream.outputMode("append").foreachBatch(update), checkpoint)
+    run_until_caught_up(arrivals.stream.writeStream.outputMode("append").foreachBatch(update), checkpoint)
     return items.join(averages.read(spark), ["part_number", "revision"], "left").select(*AVERAGE_COST_COLUMNS)
 
 

@@ -10,7 +10,7 @@ history of the stream.
 
 With ``buckets``, every batch and snapshot is split by a hash of the key, and a reader that
 names some buckets reads only their files.  A ``SumTable`` holds signed changes instead of rows:
-its value for a key is the sum of all changes.
+its value for a key is the sum of all changes.  A ``RowTable`` keeps all rows.
 """
 
 from __future__ import annotations
@@ -104,3 +104,10 @@ class SumTable(UpsertTable):
     def _latest(self, rows: DataFrame) -> DataFrame:
         types = {f.name: f.dataType for f in self.schema.fields}
         return rows.groupBy(*self.keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in self.columns if c not in self.keys])
+
+
+class RowTable(UpsertTable):
+    """A table without keys: micro-batches only add rows."""
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.columns)

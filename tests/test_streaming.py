@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from quotecraft.plans import history
 from quotecraft.plans.common import inputs, rfq_keys
 from quotecraft.sources.erp import read_table
 from quotecraft.streaming import jobs as streams
+from quotecraft.streaming.arrivals import Arrivals
 from quotecraft.streaming.upsert import UpsertTable
 from tests.conftest import cost, header, item, job, line, release, rfq, write_tables
 
@@ -204,3 +207,38 @@ def test_later_releases_correct_the_revenue_of_earlier_batches(spark, folder):
         got = streams.annual_revenue_stream(spark, *[f"{folder}/in/{t}" for t in ("so_headers", "so_lines", "so_releases")],
                                             f"{folder}/out", f"{folder}/ck", buckets=4)
         assert {r.year: r.revenue for r in got.collect() if r.revenue} == expected
+
+
+def test_arrivals_match_every_combination_once_in_any_order(spark, tmp_path):
+    """Three made-up tables arrive in pieces; a batch that runs again finds the same matches again."""
+    lines = spark.createDataFrame([("S1", "1"), ("S1", "2"), ("S2", "1"), ("S3", "1"), (None, "1")], "so string, line string")
+    headers = spark.createDataFrame([("S1", 1), ("S2", 2), (None, 3)], "so string, day int")
+    releases = spark.createDataFrame([("S1", "1", 5), ("S1", "1", 5), ("S1", "2", 6), ("S2", "1", 7), ("S9", "1", 8)], "so string, line string, net int")
+    arrivals = Arrivals(str(tmp_path / "a"), lines=lines, headers=headers, releases=releases)
+    arrivals.table.compact_every = 2
+    pieces = ["source = 'releases' AND line = '1'", "source = 'lines'", "source = 'headers' AND day < 2",
+              "(source = 'headers' AND day >= 2) OR (source = 'releases' AND line <> '1')"]
+    found = []
+    for batch in (0, 1, 2, 2, 3):  # the repeat stands for a stop before the commit
+        arrivals.store(arrivals.stream.where(pieces[batch]), batch)
+        found.append(sorted(tuple(r) for r in arrivals.matches(spark, batch).select("so", "line", "day", "net").collect()))
+    first, second = [("S1", "1", 1, 5)] * 2, [("S1", "2", 1, 6), ("S2", "1", 2, 7)]
+    assert found == [[], [], first, first, second]
+
+
+@pytest.mark.parametrize("name", ["costs"])
+def test_rows_that_wait_for_others_are_not_held_in_a_state_store(spark, folder, name):
+    write_tables(spark, folder, item_master=[item("P")], jobs=[job("J1", "P"), job("J2", "P"), job("J3", "P")],
+                 job_costs=[cost("J1", 10), cost("J2", 20), cost("J3", 30)], so_headers=[header("S1")],
+                 so_lines=[line("S1", "001", "P")], so_releases=[release("S1", "001", "000", 10)])
+    tables = {"revenue": ("so_headers", "so_lines", "so_releases"), "costs": ("jobs", "job_costs")}[name]
+    for table in tables:
+        _arrive(spark, folder, table, ["true"])
+    paths = [f"{folder}/in/{t}" for t in tables]
+    if name == "revenue":
+        got = streams.annual_revenue_stream(spark, *paths, f"{folder}/out", f"{folder}/ck")
+        assert sum(r.revenue for r in got.collect()) == 10.0
+    else:
+        got = streams.average_cost_stream(spark, *paths, inputs(spark, folder).items, f"{folder}/out", f"{folder}/ck")
+        assert [(r.average_cost, r.job_count) for r in got.collect()] == [(25.0, 2)]
+    assert not [p for p in Path(folder, "ck", "state").rglob("*") if p.is_file()]
