@@ -48,11 +48,6 @@ def _fields(schema: StructType, names: tuple[str, ...]) -> list[StructField]:
     return [by_name[n] for n in names]
 
 
-def _arriving(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with the time of the micro-batch that brought each row, which is the same on a replay."""
-    return df.withColumn(name, F.current_timestamp())
-
-
 def _newest(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
     """One row per key: the greatest by ``order``, where nulls come first."""
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("row")).select("row.*")
@@ -92,21 +87,20 @@ def manufacturing_schema() -> StructType:
                        StructField("total_cost", DoubleType()), StructField("unit_cost", DoubleType())])
 
 
-def _released_lines(spark: SparkSession, headers_path: str, lines_path: str, releases_path: str,
-                    keys: DataFrame | None, cutoff: datetime, max_files: int | None) -> DataFrame:
-    """A stream of order lines with their header and one of their releases, once all three are there."""
+def _released_lines(spark: SparkSession, headers_path: str, lines_path: str, releases_path: str, out: str,
+                    keys: DataFrame | None, cutoff: datetime, max_files: int | None) -> Arrivals:
+    """Arriving order lines, each to be joined with its header and its releases."""
     headers, lines, releases = (
         stream_table(spark, path, name, max_files_per_trigger=max_files)
         for path, name in ((headers_path, "so_headers"), (lines_path, "so_lines"), (releases_path, "so_releases")))
-    headers = _arriving(headers.where(F.col("order_date") >= ts_literal(cutoff)), "header_arrived")
-    lines = _arriving(restrict_to_parts(lines, keys), "line_arrived")
-    return lines.join(headers, "so_number").join(releases, ["so_number", "line_number"])
+    headers = headers.where(F.col("order_date") >= ts_literal(cutoff))
+    return Arrivals(f"{out}/arrivals", lines=restrict_to_parts(lines, keys), headers=headers, releases=releases)
 
 
 def _valued(batch: DataFrame) -> DataFrame:
-    """Each line of a micro-batch, valued by the highest release in it."""
+    """Each line among newly matched rows, valued by the highest release in them."""
     newest = _newest(batch, ("so_number", "line_number"),
-                     ("release_number", "line_arrived", "header_arrived", "net_price"))
+                     ("release_number", "lines_arrived", "headers_arrived", "net_price"))
     return newest.withColumnsRenamed({"quantity": "ordered_qty", "net_price": "total_value"})
 
 
@@ -126,15 +120,16 @@ def sales_history_stream(spark: SparkSession, headers_path: str, lines_path: str
 
     The stored row of a line is that of its highest release, in whatever order they come.
     """
-    released = _released_lines(spark, headers_path, lines_path, releases_path, keys, years_before(as_of, years),
+    released = _released_lines(spark, headers_path, lines_path, releases_path, out, keys, years_before(as_of, years),
                                max_files_per_trigger)
     table = UpsertTable(out, ("so_number", "line_number"), sales_schema(), order=("release_number",))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         price = sales_unit_price(F.col("total_value"), F.col("ordered_qty"))
-        table.write_batch(_valued(batch).withColumn("unit_price", price), batch_id)
+        released.store(batch, batch_id)
+        table.write_batch(_valued(released.matches(spark, batch_id)).withColumn("unit_price", price), batch_id)
 
-    run_until_caught_up(released.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
+    run_until_caught_up(released.stream.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
     return table.read(spark).select(*SALES_COLUMNS)
 
 
@@ -159,14 +154,15 @@ def annual_revenue_stream(spark: SparkSession, headers_path: str, lines_path: st
     are read as they were before the batch, and only from the buckets that its lines fall
     in, so a replay writes the same changes again and counts nothing twice.
     """
-    released = _released_lines(spark, headers_path, lines_path, releases_path, None, years_before(as_of, years),
+    released = _released_lines(spark, headers_path, lines_path, releases_path, out, None, years_before(as_of, years),
                                max_files_per_trigger)
     line = ("so_number", "line_number")
     sold = UpsertTable(f"{out}/lines", line, SOLD_LINE, order=("release_number",), buckets=buckets)
     totals = SumTable(f"{out}/totals", ("part_number", "year"), REVENUE_STATE)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sold.write_batch(_valued(batch).withColumn("year", F.year("order_date")), batch_id)
+        released.store(batch, batch_id)
+        sold.write_batch(_valued(released.matches(spark, batch_id)).withColumn("year", F.year("order_date")), batch_id)
         brought = sold.written(spark, batch_id)
         # No more numbers than there are buckets.
         touched = [r["b"] for r in brought.select(sold.bucket().alias("b")).distinct().collect()]
@@ -179,7 +175,7 @@ def annual_revenue_stream(spark: SparkSession, headers_path: str, lines_path: st
             F.sum(F.col("sign") * F.coalesce("total_value", F.lit(0))).cast("decimal(38,5)").alias("revenue"),
             F.sum("sign").cast("long").alias("lines")), batch_id)
 
-    run_until_caught_up(released.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
+    run_until_caught_up(released.stream.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
     return yearly_revenue_view(totals.read(spark), as_of, years)
 
 

@@ -226,7 +226,7 @@ def test_arrivals_match_every_combination_once_in_any_order(spark, tmp_path):
     assert found == [[], [], first, first, second]
 
 
-@pytest.mark.parametrize("name", ["costs"])
+@pytest.mark.parametrize("name", ["revenue", "costs"])
 def test_rows_that_wait_for_others_are_not_held_in_a_state_store(spark, folder, name):
     write_tables(spark, folder, item_master=[item("P")], jobs=[job("J1", "P"), job("J2", "P"), job("J3", "P")],
                  job_costs=[cost("J1", 10), cost("J2", 20), cost("J3", 30)], so_headers=[header("S1")],
